@@ -168,9 +168,7 @@ def round_whole(x: Column) -> Column:
 
 def micros_to_local(micros: Column) -> Column:
     """Epoch microseconds read as local wall-clock time, without a zone shift."""
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(18,6)")
-    )
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
 
 
 def millis_hour_utc(millis: Column) -> Column:

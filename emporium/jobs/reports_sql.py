@@ -236,3 +236,28 @@ union all select 'unique_sales_id', 'fct_sales', null,
 """
 
 QUALITY_REPORT_ORACLE_SQL = f"select *, failures = 0 as passed from ({QUALITY_REPORT_SQL}) q"
+
+SEED_CATALOG_IF_EMPTY_SQL = "select id, name, category, price, description from shop_products"
+
+LAND_RAW_BATCH_SQL = """
+select 'shop_users' as table_name, count(*) as rows_written from shop_users
+union all select 'shop_products', count(*) from shop_products
+union all select 'shop_orders', count(*) from shop_orders
+union all select 'order_lines', count(*) from order_lines
+"""
+
+WRITE_FACT_CLUSTERED_SQL = FCT_SALES_SQL
+
+PUBLISH_STAGING_VIEWS_SQL = f"""
+select 'stg_users' as view_name, count(*) as row_count from ({STG_USERS_FULL_SQL}) a
+union all select 'stg_products', count(*) from ({STG_PRODUCTS_SQL}) b
+union all select 'stg_orders', count(*) from ({STG_ORDERS_SQL}) c
+union all select 'stg_order_items', count(*) from order_lines
+"""
+
+REFRESH_MARTS_SQL = f"""
+select 'fct_sales' as mart, count(*) as row_count from ({FCT_SALES_SQL}) a
+union all select 'dim_users', count(*) from ({DIM_USERS_SQL}) b
+union all select 'kpi_daily_sales', count(*) from ({KPI_DAILY_SALES_SQL}) c
+union all select 'kpi_category_sales', count(*) from ({KPI_CATEGORY_SALES_SQL}) d
+"""
