@@ -261,3 +261,16 @@ union all select 'dim_users', count(*) from ({DIM_USERS_SQL}) b
 union all select 'kpi_daily_sales', count(*) from ({KPI_DAILY_SALES_SQL}) c
 union all select 'kpi_category_sales', count(*) from ({KPI_CATEGORY_SALES_SQL}) d
 """
+
+APPROX_TOP_PRODUCTS_SQL = """
+select product_id, count(*) / (select count(*) from order_lines)::double as line_share
+from order_lines group by product_id
+having count(*) / (select count(*) from order_lines)::double >= 0.02
+"""
+
+PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = f"""
+with c as (select distinct order_id, product_id from ({FCT_SALES_SQL}) f)
+select a.product_id as product_a, b.product_id as product_b, count(*) as orders_together
+from c a join c b on a.order_id = b.order_id and a.product_id < b.product_id
+group by 1, 2 having count(*) >= 20
+"""
