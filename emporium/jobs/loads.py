@@ -7,6 +7,7 @@ fresh folder under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,13 @@ def publish_staging_views(spark: SparkSession, source_dir: str, as_of=REPORT_DAT
     return V.view_row_counts(spark, names)
 
 
+def _publish_all(jobs: dict[str, tuple[DataFrame, str, str, str | None]]) -> dict[str, str]:
+    """Publish independent tables concurrently; Spark runs jobs from several threads at once."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(sinks.publish_table, *args) for name, args in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def refresh_marts(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=REPORT_DATE, now=REPORT_TIME,
     database: str = MARTS_DATABASE,
@@ -75,20 +83,22 @@ def refresh_marts(
     """Rebuild and publish fct_sales and dim_users, then both KPI tables from the written fact.
 
     Each mart is replaced in full (new version folder, then a catalog
-    switch). The quality report runs after publishing and is written beside
-    the marts; its failures never withhold them. Returns ``mart, row_count``.
+    switch). The fact and the dimension are independent and are written at
+    the same time, as are the two KPI tables. The quality report runs after
+    publishing and is written beside the marts; its failures never withhold
+    them. Returns ``mart, row_count``.
     """
     out = out_dir or fresh_dir(spark, "marts")
     m = models(spark, source_dir, as_of, now)
-    paths = {
-        "fct_sales": sinks.publish_table(m.fct_sales(now), out, "fct_sales", database),
-        "dim_users": sinks.publish_table(m.dim_users(), out, "dim_users", database),
-    }
+    paths = _publish_all({
+        "fct_sales": (m.fct_sales(now), out, "fct_sales", database),
+        "dim_users": (m.dim_users(), out, "dim_users", database),
+    })
     written_fact = spark.read.parquet(paths["fct_sales"])
-    paths["kpi_daily_sales"] = sinks.publish_table(marts.kpi_daily_sales(written_fact), out, "kpi_daily_sales", database)
-    paths["kpi_category_sales"] = sinks.publish_table(
-        marts.kpi_category_sales(written_fact), out, "kpi_category_sales", database
-    )
+    paths.update(_publish_all({
+        "kpi_daily_sales": (marts.kpi_daily_sales(written_fact), out, "kpi_daily_sales", database),
+        "kpi_category_sales": (marts.kpi_category_sales(written_fact), out, "kpi_category_sales", database),
+    }))
     src = read_sources(spark, source_dir)
     tables = {"shop_users": src.users, "shop_products": src.products, "shop_orders": src.orders, "order_lines": src.lines}
     sinks.publish_table(Q.quality_report(tables, written_fact), out, "quality_report", database)

@@ -17,6 +17,8 @@ from emporium.sources.tables import Sources, fresh_dir, scan_source, table_path
 from emporium.streaming import arrivals as A
 from emporium.streaming import cdc
 
+CDC_DATABASE = "emporium_cdc"
+
 
 def land_changes(spark: SparkSession, source_dir: str, work: str | None = None) -> str:
     """Land ``order_changes`` into ``<work>/landed`` and ``<work>/rejected``; returns ``work``."""
@@ -36,7 +38,7 @@ def cdc_rejected_records(spark: SparkSession, source_dir: str, work: str | None
 
 def _current_orders(spark: SparkSession, work: str) -> str:
     current = cdc.cdc_latest_state(cdc.read_landed(spark, f"{work}/landed"))
-    return sinks.publish_table(current, work, "cdc_current_orders")
+    return sinks.publish_table(current, work, "cdc_current_orders", CDC_DATABASE)
 
 
 def cdc_current_orders(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def _merged_orders(spark: SparkSession, source_dir: str, work: str | None) -> Da
     work = land_changes(spark, source_dir, work)
     current = spark.read.parquet(_current_orders(spark, work))
     merged = cdc.upsert_orders(scan_source(spark, source_dir, "shop_orders"), current)
-    return spark.read.parquet(sinks.publish_table(merged, work, "shop_orders_merged"))
+    return spark.read.parquet(sinks.publish_table(merged, work, "shop_orders", CDC_DATABASE))
 
 
 def upsert_orders_from_changes(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:

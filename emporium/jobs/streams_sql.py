@@ -62,7 +62,7 @@ with shop_orders as (
 """
 
 CDC_HOURLY_CHANGE_COUNTS_SQL = f"""
-select to_timestamp((source_ts_ms - source_ts_ms % 3600000) / 1000) as change_hour, op,
+select make_timestamp((source_ts_ms - source_ts_ms % 3600000) * 1000) as change_hour, op,
   count(distinct lsn) as changes
 from ({CDC_LAND_ORDER_CHANGES_SQL}) l group by 1, 2
 """
