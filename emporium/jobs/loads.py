@@ -146,13 +146,17 @@ def refresh_daily_kpis(
 
 
 def generate_orders(
-    spark: SparkSession, source_dir: str, n: int = 10_000, seed: int = 42,
+    spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42,
     as_of: dt.datetime = dt.datetime(2027, 1, 1),
 ) -> DataFrame:
-    return G.generate_orders(scan_source(spark, source_dir, "shop_users"), n, seed, as_of)
+    """Synthetic orders for stored customers; by default one draw per stored customer."""
+    users = scan_source(spark, source_dir, "shop_users")
+    return G.generate_orders(users, n if n is not None else users.count(), seed, as_of)
 
 
-def generate_order_lines(spark: SparkSession, source_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
+def generate_order_lines(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Synthetic lines for stored orders and products; by default one draw per stored order row."""
+    orders = scan_source(spark, source_dir, "shop_orders")
     return G.generate_order_lines(
-        scan_source(spark, source_dir, "shop_orders"), scan_source(spark, source_dir, "shop_products"), n, seed
+        orders, scan_source(spark, source_dir, "shop_products"), n if n is not None else orders.count(), seed
     )

@@ -151,3 +151,20 @@ def check_freshness(
 
 def quality_report(spark: SparkSession, source_dir: str, now=REPORT_TIME) -> DataFrame:
     return Q.quality_report(_sources(spark, source_dir), _fact(spark, source_dir, now))
+
+
+def category_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.label_variants(scan_source(spark, source_dir, "shop_products"), "category")
+
+
+def city_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.label_variants(scan_source(spark, source_dir, "shop_orders"), "delivery_city")
+
+
+def email_case_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.email_case_conflicts(scan_source(spark, source_dir, "shop_users"))
+
+
+def lines_outside_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _sources(spark, source_dir)
+    return Q.lines_outside_fact(t["order_lines"], t["shop_orders"], t["shop_products"])

@@ -274,3 +274,34 @@ select a.product_id as product_a, b.product_id as product_b, count(*) as orders_
 from c a join c b on a.order_id = b.order_id and a.product_id < b.product_id
 group by 1, 2 having count(*) >= 20
 """
+
+
+def _label_variants_sql(table: str, col: str) -> str:
+    return f"""
+with s as (select lower(trim({col})) as folded_label, {col} as label, count(*) as rows
+           from {table} where {col} is not null group by 1, 2),
+c as (select folded_label, count(*) as spellings from s group by 1 having count(*) > 1)
+select s.folded_label, s.label, s.rows, c.spellings from s join c using (folded_label)
+"""
+
+
+CATEGORY_LABEL_VARIANTS_SQL = _label_variants_sql("shop_products", "category")
+CITY_LABEL_VARIANTS_SQL = _label_variants_sql("shop_orders", "delivery_city")
+
+EMAIL_CASE_CONFLICTS_SQL = """
+with k as (select id, email, lower(trim(email)) as folded_email from shop_users where email is not null),
+g as (select folded_email, count(*) as group_size from k group by 1 having count(distinct email) > 1)
+select k.folded_email, k.id as user_id, k.email, g.group_size from k join g using (folded_email)
+"""
+
+LINES_OUTSIDE_FACT_SQL = """
+select reason, count(*) as lines, cast(sum(quantity) as bigint) as items from (
+  select l.quantity,
+    case when not exists (select 1 from shop_orders o where o.id = l.order_id) then 'unknown_order'
+         when not exists (select 1 from shop_products p where p.id = l.product_id) then 'unknown_product'
+         when not exists (select 1 from shop_products p where p.id = l.product_id and p.price > 0)
+           then 'unpriced_product'
+    end as reason
+  from order_lines l
+) x where reason is not null group by reason
+"""

@@ -258,3 +258,63 @@ def quality_report(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
         F.col("failures").cast("long").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
+
+
+# --- label hygiene -------------------------------------------------------------------------
+
+
+def _folded(col: str):
+    return F.lower(F.trim(F.col(col)))
+
+
+def label_variants(df: DataFrame, col: str) -> DataFrame:
+    """Raw labels that differ from another label only by case or surrounding spaces.
+
+    One row per (folded label, raw label) where the folded label has more
+    than one raw spelling, with the rows holding that spelling.
+    """
+    spellings = df.where(F.col(col).isNotNull()).groupBy(_folded(col).alias("folded_label"), F.col(col).alias("label")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    crowded = spellings.groupBy("folded_label").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") > 1)
+    return spellings.join(crowded, "folded_label").select("folded_label", "label", "rows", "spellings")
+
+
+def email_case_conflicts(users: DataFrame) -> DataFrame:
+    """Customers whose e-mail equals another customer's after trimming and lower-casing.
+
+    The loads compare e-mails exactly, so such pairs pass them; this lists
+    one row per customer in each colliding group, without collecting groups.
+    """
+    keyed = users.where(F.col("email").isNotNull()).select("id", "email", _folded("email").alias("folded_email"))
+    groups = keyed.groupBy("folded_email").agg(
+        F.count(F.lit(1)).alias("group_size"), F.count_distinct("email").alias("spellings")
+    ).where(F.col("spellings") > 1)
+    return keyed.join(groups, "folded_email").select(
+        "folded_email", F.col("id").alias("user_id"), "email", "group_size"
+    )
+
+
+def lines_outside_fact(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines that get no fact row, by reason, with their item counts.
+
+    Reasons, first that applies: ``unknown_order`` (no stored order),
+    ``unknown_product`` (no catalogue row), ``unpriced_product`` (price NULL,
+    zero or negative).
+    """
+    known_orders = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_order")).distinct()
+    catalogue = products.select(F.col("id").alias("product_id"), (F.col("price") > 0).alias("_priced"))
+    reason = (
+        F.when(F.col("_order").isNull(), "unknown_order")
+        .when(F.col("_priced").isNull() & F.col("_known_product").isNull(), "unknown_product")
+        .when(~F.coalesce(F.col("_priced"), F.lit(False)), "unpriced_product")
+    )
+    joined = lines.join(known_orders, "order_id", "left").join(
+        catalogue.withColumn("_known_product", F.lit(True)), "product_id", "left"
+    )
+    return (
+        joined.select(reason.alias("reason"), F.col("quantity"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("items"))
+    )
