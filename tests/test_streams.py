@@ -5,7 +5,6 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from conftest import frame
 from emporium.operators import loading as L
@@ -152,4 +151,3 @@ def test_hourly_counts_count_each_lsn_once(spark, scratch):
     cdc.write_updates(counts, f"{work}/counts", f"{work}/ck").awaitTermination()
     got = {r.op: r.changes for r in cdc.read_latest_updates(spark, f"{work}/counts", ["change_hour", "op"], ["changes"]).collect()}
     assert got == {"r": 1, "c": 2, "u": 1}
-    assert F is not None
