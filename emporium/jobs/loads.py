@@ -21,7 +21,7 @@ from emporium.plans import marts, staging
 from emporium.plans import staging_views as V
 from emporium.sources import sinks
 from emporium.sources.schemas import SCHEMAS, SOURCE_TABLES, ddl
-from emporium.sources.tables import fresh_dir, read_sources, scan_parquet, scan_source, table_path
+from emporium.sources.tables import fresh_dir, materialize, read_sources, scan_parquet, scan_source, table_path
 
 MARTS_DATABASE = "emporium_marts"
 
@@ -89,7 +89,7 @@ def refresh_marts(
     them. Returns ``mart, row_count``.
     """
     out = out_dir or fresh_dir(spark, "marts")
-    m = models(spark, source_dir, as_of, now)
+    m = models(spark, source_dir, as_of, now).sharing_order_aggregates(materialize)
     paths = _publish_all({
         "fct_sales": (m.fct_sales(now), out, "fct_sales", database),
         "dim_users": (m.dim_users(), out, "dim_users", database),

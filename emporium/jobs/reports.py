@@ -10,7 +10,7 @@ from emporium.params import FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_SECONDS, REPORT_D
 from emporium.plans import marts
 from emporium.plans import reports as R
 from emporium.sources.schemas import SOURCE_TABLES
-from emporium.sources.tables import scan_source
+from emporium.sources.tables import materialize, scan_source
 
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -82,7 +82,7 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_mart_revenue(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
     m = models(spark, source_dir, as_of, now)
-    sales = m.fct_sales(now)
+    sales = materialize(m.fct_sales(now))
     return R.reconcile_mart_revenue(
         sales, marts.kpi_daily_sales(sales), marts.kpi_category_sales(sales), m.dim_users()
     )

@@ -219,8 +219,8 @@ def quality_report(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
     """The 17 tests: one row each of ``test_name, table_name, column_name, failures, passed``.
 
     NOT NULL tests of one table share a single conditional aggregate (one scan
-    per table); each unique test is one grouped count; the two fact tests
-    read the fact once each.
+    per table); each unique test is one grouped count; both fact tests come
+    from one aggregate per sales_id, so the fact is read once.
     """
     parts = []
     for name, cols in NOT_NULL_TESTS:
@@ -242,16 +242,24 @@ def quality_report(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
                 F.lit(col).alias("column_name"), "failures",
             )
         )
-    for test, bad in (
-        ("positive_revenue", check_positive_revenue(sales)),
-        ("unique_sales_id", check_unique_sales_id(sales)),
-    ):
-        parts.append(
-            bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(test).alias("test_name"), F.lit("fct_sales").alias("table_name"),
-                F.lit(None).cast("string").alias("column_name"), "failures",
-            )
+    per_key = sales.groupBy("sales_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(F.col("revenue") <= 0, 1)).alias("_non_positive")
+    )
+    fact_tests = per_key.agg(
+        F.coalesce(F.sum("_non_positive"), F.lit(0)).alias("positive_revenue"),
+        F.count(F.when(F.col("_rows") > 1, 1)).alias("unique_sales_id"),
+    )
+    parts.append(
+        fact_tests.select(
+            F.explode(F.array(
+                F.struct(F.lit("positive_revenue").alias("test_name"), F.col("positive_revenue").alias("failures")),
+                F.struct(F.lit("unique_sales_id").alias("test_name"), F.col("unique_sales_id").alias("failures")),
+            )).alias("t")
+        ).select(
+            "t.test_name", F.lit("fct_sales").alias("table_name"), F.lit(None).cast("string").alias("column_name"),
+            "t.failures",
         )
+    )
     report = _union(parts)
     return report.select(
         "test_name", "table_name", "column_name",

@@ -185,6 +185,15 @@ class Models:
     def fct_sales(self, now) -> DataFrame:
         return fct_sales(self.orders, self.items, self.products, self.order_aggs, now)
 
+    def sharing_order_aggregates(self, materialize) -> "Models":
+        """The same models with the order aggregates computed once by ``materialize``.
+
+        The fact and the customer metrics both read the aggregates; when both
+        are built in one run, this keeps the lines from being aggregated twice.
+        """
+        aggs = materialize(self.order_aggs)
+        return Models(self.users, self.products, self.orders, self.items, aggs, int_user_metrics(self.orders, aggs))
+
 
 def build_models(src: Sources, as_of, now) -> Models:
     users = staging.stg_users(src.users, as_of, now)

@@ -82,3 +82,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` available, writing under the shared root."""
     shared_root(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one job reads the same intermediate in several branches, so
+    the intermediate is not recomputed per branch; the checkpoint lives in the
+    shared folder, so it survives the loss of any executor.
+    """
+    ensure_checkpointing(df.sparkSession)
+    return df.checkpoint(eager=True)
