@@ -145,6 +145,19 @@ def refresh_daily_kpis(
     return spark.read.parquet(path)
 
 
+def generate_users(
+    spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42, as_of: dt.date = REPORT_DATE
+) -> DataFrame:
+    """New synthetic customers continuing the stored ids; e-mails already stored are skipped.
+
+    By default as many as are stored, so the synthetic load doubles the base.
+    """
+    users = scan_source(spark, source_dir, "shop_users")
+    stats = users.agg(F.max("id"), F.count(F.lit(1))).first()
+    fresh = G.generate_users(spark, n if n is not None else stats[1], seed, as_of, (stats[0] or 0) + 1)
+    return L.insert_if_absent(users, fresh, ["email"], "id").select("id", "name", "surname", "email", "birthdate")
+
+
 def generate_orders(
     spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42,
     as_of: dt.datetime = dt.datetime(2027, 1, 1),

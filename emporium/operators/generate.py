@@ -1,4 +1,4 @@
-"""Seeded synthetic orders and order lines, at any size, referentially consistent.
+"""Seeded synthetic customers, orders and order lines, at any size, referentially consistent.
 
 Every random choice is a hash of (seed, field, row number), not ``rand()``, so
 the same inputs give the same rows however the data is partitioned. Drawing
@@ -24,7 +24,23 @@ CITIES = (
     "Волгоград", "Краснодар", "Саратов", "Тюмень", "Тольятти", "Ижевск",
 )
 
+# Common Russian first names and surnames with the Latin spelling used in e-mail addresses.
+FIRST_NAMES = (
+    ("Александр", "aleksandr"), ("Мария", "mariya"), ("Дмитрий", "dmitriy"), ("Анна", "anna"),
+    ("Сергей", "sergey"), ("Елена", "elena"), ("Андрей", "andrey"), ("Ольга", "olga"),
+    ("Алексей", "aleksey"), ("Наталья", "natalya"), ("Иван", "ivan"), ("Татьяна", "tatyana"),
+    ("Михаил", "mikhail"), ("Ирина", "irina"), ("Николай", "nikolay"), ("Светлана", "svetlana"),
+)
+SURNAMES = (
+    ("Иванов", "ivanov"), ("Смирнов", "smirnov"), ("Кузнецов", "kuznetsov"), ("Попов", "popov"),
+    ("Васильев", "vasilev"), ("Петров", "petrov"), ("Соколов", "sokolov"), ("Михайлов", "mikhaylov"),
+    ("Новиков", "novikov"), ("Фёдоров", "fedorov"), ("Морозов", "morozov"), ("Волков", "volkov"),
+    ("Алексеев", "alekseev"), ("Лебедев", "lebedev"), ("Семёнов", "semenov"), ("Егоров", "egorov"),
+)
+MAIL_DOMAINS = ("example.com", "example.org", "example.net")
+
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
+_YEAR_DAYS = 365
 
 
 def draw(seed: int, field: str, row: Column, modulus) -> Column:
@@ -39,6 +55,36 @@ def dense_index(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     return indexed, indexed.count()
 
 
+def _pick(options, seed: int, field: str, row: Column) -> Column:
+    values = F.array(*[F.lit(v) for v in options])
+    return F.element_at(values, (draw(seed, field, row, len(options)) + 1).cast("int"))
+
+
+def generate_users(spark, n: int, seed: int, as_of: dt.date, first_id: int = 1) -> DataFrame:
+    """``n`` customers with ids from ``first_id``: a first name and surname, an
+    e-mail unique by construction and a birthdate 14 to 70 years before ``as_of``."""
+    rows = spark.range(first_id, first_id + n)
+    row = F.col("id")
+    first = draw(seed, "first", row, len(FIRST_NAMES)) + 1
+    last = draw(seed, "last", row, len(SURNAMES)) + 1
+    first_cyr = F.element_at(F.array(*[F.lit(c) for c, _ in FIRST_NAMES]), first.cast("int"))
+    first_lat = F.element_at(F.array(*[F.lit(t) for _, t in FIRST_NAMES]), first.cast("int"))
+    last_cyr = F.element_at(F.array(*[F.lit(c) for c, _ in SURNAMES]), last.cast("int"))
+    last_lat = F.element_at(F.array(*[F.lit(t) for _, t in SURNAMES]), last.cast("int"))
+    # Surnames take the feminine ending for feminine first names (those ending in -а or -я).
+    feminine = first_cyr.endswith("а") | first_cyr.endswith("я")
+    surname = F.when(feminine, F.concat(last_cyr, F.lit("а"))).otherwise(last_cyr)
+    days_back = 14 * _YEAR_DAYS + draw(seed, "birth", row, 56 * _YEAR_DAYS + 1)
+    return rows.select(
+        row.alias("id"),
+        first_cyr.alias("name"),
+        surname.alias("surname"),
+        F.concat(first_lat, F.lit("."), last_lat, row.cast("string"), F.lit("@"),
+                 _pick(MAIL_DOMAINS, seed, "domain", row)).alias("email"),
+        F.date_sub(F.lit(as_of), days_back.cast("int")).alias("birthdate"),
+    )
+
+
 def generate_orders(users: DataFrame, n: int, seed: int, as_of: dt.datetime) -> DataFrame:
     """``n`` orders with ids 1..n, a uniformly drawn existing customer, a time in the
     week up to ``as_of`` (inclusive) and a city from :data:`CITIES`."""

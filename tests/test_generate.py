@@ -28,3 +28,16 @@ def test_order_lines_drop_repeated_pairs(spark):
     assert {r.quantity for r in rows} <= {1, 2}
     again = G.generate_order_lines(orders.repartition(5), products.repartition(3), 200, 1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_users_are_repeatable_and_pass_the_source_checks(spark):
+    as_of = dt.date(2026, 3, 18)
+    a = G.generate_users(spark, 300, 5, as_of, first_id=11)
+    rows = sorted(map(tuple, a.collect()))
+    assert rows == sorted(map(tuple, G.generate_users(spark, 300, 5, as_of, first_id=11).repartition(7).collect()))
+    assert [r[0] for r in rows] == list(range(11, 311))
+    assert len({r[3] for r in rows}) == 300
+    assert Q.check_unique(a, "email").count() == 0
+    for r in rows:
+        assert dt.date(as_of.year - 71, 1, 1) <= r[4] <= dt.date(as_of.year - 13, 12, 31)
+        assert r[1] and r[2]
