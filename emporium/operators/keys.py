@@ -4,7 +4,8 @@ A global ``row_number()`` over an unpartitioned window runs in one task, and
 ``monotonically_increasing_id`` leaves gaps. Instead the rows are range
 partitioned on the ordering column and sorted inside each slice, and the
 slices are checkpointed so their contents and order can no longer change on
-recomputation. Each row's position inside its slice then comes from
+recomputation (persisted first, so the checkpoint writes what was computed
+once instead of running the plan again). Each row's position inside its slice then comes from
 ``monotonically_increasing_id`` (slice number in the upper bits, position in
 the lower 33), and a running count over the per-slice sizes - one row per
 slice, a table bounded by the number of shuffle partitions - gives the
@@ -27,7 +28,9 @@ def assign_dense_ids(df: DataFrame, order_col: str, start: int, id_col: str = "i
     ``order_col`` must be unique and non-NULL, so that the order is total.
     """
     ensure_checkpointing(df.sparkSession)
-    ranged = df.repartitionByRange(F.col(order_col)).sortWithinPartitions(order_col).checkpoint(eager=True)
+    sliced = df.repartitionByRange(F.col(order_col)).sortWithinPartitions(order_col).persist()
+    ranged = sliced.checkpoint(eager=True)
+    sliced.unpersist()
     pos = F.monotonically_increasing_id()
     located = ranged.select(
         "*",

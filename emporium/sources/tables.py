@@ -86,12 +86,15 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     shared_root(spark)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where one job reads the same intermediate in several branches, so
-    the intermediate is not recomputed per branch; the checkpoint lives in the
-    shared folder, so it survives the loss of any executor.
+    the intermediate is not recomputed per branch. Writing a table cuts the
+    lineage as a checkpoint does, in one pass and in compressed columnar
+    form, and the shared folder survives the loss of any executor.
     """
-    ensure_checkpointing(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
