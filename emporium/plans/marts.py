@@ -140,14 +140,31 @@ def kpi_daily_sales(sales: DataFrame) -> DataFrame:
 
     ``avg_revenue_per_order`` and ``avg_items_per_order`` are means over fact
     *lines*, as the original mart defines them despite their names.
+
+    Both distinct counts come from pre-aggregation instead of expanding every
+    fact row once per distinct column: lines fold into one row per order
+    (an order has one date and one customer, as copies of an order are
+    identical), orders into one row per (date, customer), and those into the
+    date. Each step carries exact sums and non-NULL counts, so sums and
+    per-line means are unchanged, and each step shrinks what the next
+    shuffle moves.
     """
-    agg = sales.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        C.money_sum(F.col("revenue")).alias("total_revenue"),
-        F.sum("quantity").cast("long").alias("total_items_sold"),
-        C.mean_double(F.col("revenue")).alias("avg_revenue_per_order"),
-        C.mean_double(F.col("quantity")).alias("avg_items_per_order"),
+    per_order = sales.groupBy("order_date", "customer_id", "order_id").agg(
+        F.sum("revenue").alias("_rev"), F.count("revenue").alias("_n_rev"),
+        F.sum("quantity").alias("_qty"), F.count("quantity").alias("_n_qty"),
+    )
+    per_customer = per_order.groupBy("order_date", "customer_id").agg(
+        F.count("order_id").alias("_orders"),
+        F.sum("_rev").alias("_rev"), F.sum("_n_rev").alias("_n_rev"),
+        F.sum("_qty").alias("_qty"), F.sum("_n_qty").alias("_n_qty"),
+    )
+    agg = per_customer.groupBy("order_date").agg(
+        F.sum("_orders").cast("long").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
+        C.money_sum(F.col("_rev")).alias("total_revenue"),
+        F.sum("_qty").cast("long").alias("total_items_sold"),
+        F.try_divide(F.sum("_rev").cast("double"), F.sum("_n_rev").cast("double")).alias("avg_revenue_per_order"),
+        F.try_divide(F.sum("_qty").cast("double"), F.sum("_n_qty").cast("double")).alias("avg_items_per_order"),
     )
     return agg.withColumn(
         "revenue_per_customer", C.safe_ratio(F.col("total_revenue"), F.col("unique_customers"))
