@@ -151,3 +151,11 @@ def test_hourly_counts_count_each_lsn_once(spark, scratch):
     cdc.write_updates(counts, f"{work}/counts", f"{work}/ck").awaitTermination()
     got = {r.op: r.changes for r in cdc.read_latest_updates(spark, f"{work}/counts", ["change_hour", "op"], ["changes"]).collect()}
     assert got == {"r": 1, "c": 2, "u": 1}
+
+
+def test_kafka_columns_map_onto_the_record_layout(spark):
+    kafka = spark.createDataFrame(
+        [(b'{"id":1}', envelope("c", 1, 5).encode(), "pg.shop.orders", 3, 42, TS)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    row = cdc.cdc_unwrap(cdc.classify(cdc.kafka_records(kafka))).first()
+    assert (row.kafka_partition, row.kafka_offset, row.id, row.op, row.lsn) == (3, 42, 1, "c", 5)
