@@ -25,3 +25,17 @@ def test_price_filter_reaches_the_scan(spark, data_dir):
 def test_fact_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(M.fct_sales(spark, f"{data_dir}/sf0.001"))
     assert "description" not in text
+
+
+def all_jobs():
+    from test_sql_specs import CASES
+    return sorted(CASES.items())
+
+
+@pytest.mark.parametrize("name,case", all_jobs(), ids=[n for n, _ in all_jobs()])
+def test_every_job_plan_is_jvm_side_and_join_safe(spark, data_dir, name, case):
+    df = case[0](spark, f"{data_dir}/sf0.001")
+    df.collect()
+    text = plan(df)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text, name
