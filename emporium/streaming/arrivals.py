@@ -114,8 +114,13 @@ def load_signups_epoch(batch: DataFrame, epoch: int, users_path: str, sink_root:
 def load_signups_stream(
     signups: DataFrame, users_path: str, sink_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    writer = signups.writeStream.foreachBatch(
-        lambda df, epoch: load_signups_epoch(df, epoch, users_path, sink_root)
-    ).option("checkpointLocation", checkpoint)
+    def apply(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            load_signups_epoch(batch, epoch, users_path, sink_root)
+        finally:
+            batch.unpersist()
+
+    writer = signups.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
