@@ -70,3 +70,13 @@ def test_raw_landing_round_trip(spark, scratch, data_dir):
         assert landed.exceptAll(source).count() == 0
     LD.land_raw_batch(spark, f"{data_dir}/sf0.001", scratch)
     assert spark.read.parquet(f"{scratch}/batch_output/shop_users").count() == counts["shop_users"]
+
+
+def test_create_shop_tables_declares_typed_tables(spark, scratch):
+    from emporium.sources.schemas import SCHEMAS
+    names = LD.create_shop_tables(spark, "shop_case", f"{scratch}/db")
+    for name in names:
+        assert spark.table(f"shop_case.{name}").schema.simpleString() == SCHEMAS[name].simpleString()
+    LD.create_shop_tables(spark, "shop_case", f"{scratch}/db")
+    frame(spark, "shop_users", [(1, "a", "b", None, None)]).write.insertInto("shop_case.shop_users")
+    assert spark.table("shop_case.shop_users").count() == 1
