@@ -26,6 +26,19 @@ def as_column(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
+def ntz_literal(value) -> Column:
+    """A local wall-clock timestamp (``timestamp_ntz``) that no session time zone can shift.
+
+    Built from text, because a Python ``datetime`` literal is first read as an
+    instant in the session's zone.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, _dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def clean_quantity(q: Column) -> Column:
     """Zero and negative counts become 1; NULL stays NULL (``greatest`` would give 1)."""
     return F.when(q <= 0, F.lit(1)).otherwise(q)
@@ -168,7 +181,7 @@ def round_whole(x: Column) -> Column:
 
 def micros_to_local(micros: Column) -> Column:
     """Epoch microseconds read as local wall-clock time, without a zone shift."""
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, ntz_literal(_dt.datetime(1970, 1, 1)))
 
 
 def millis_hour_utc(millis: Column) -> Column:

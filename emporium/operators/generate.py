@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import ntz_literal
 from emporium.operators.keys import assign_dense_ids
 from emporium.operators.loading import first_per_key
 
@@ -100,7 +101,7 @@ def generate_orders(users: DataFrame, n: int, seed: int, as_of: dt.datetime) ->
         draw(seed, "time", F.col("id"), _WEEK_MICROS + 1).alias("_back"),
         F.element_at(cities, (draw(seed, "city", F.col("id"), len(CITIES)) + 1).cast("int")).alias("delivery_city"),
     )
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     return drawn.join(index.withColumnRenamed("id", "user_id"), "_idx").select(
         "id",
         "user_id",

@@ -97,7 +97,7 @@ def check_unique_sales_id(sales: DataFrame) -> DataFrame:
 def check_freshness(orders: DataFrame, ts: str, as_of, max_age_seconds: int) -> DataFrame:
     """Age in whole seconds (rounded down) of the newest row at ``as_of``, and staleness."""
     newest = orders.agg(F.max(ts).alias("newest_order_timestamp"))
-    diff = F.timestamp_diff("MICROSECOND", F.col("newest_order_timestamp"), C.as_column(as_of).cast("timestamp_ntz"))
+    diff = F.timestamp_diff("MICROSECOND", F.col("newest_order_timestamp"), C.ntz_literal(as_of))
     age = F.floor(diff.cast("double") / 1e6).cast("long")
     return newest.select(
         "newest_order_timestamp",
