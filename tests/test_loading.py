@@ -60,3 +60,31 @@ def test_dense_ids_follow_order_without_gaps(spark):
     rows = assign_dense_ids(df, "seq", start=100, id_col="nid").collect()
     pairs = sorted((r.seq, r.nid) for r in rows)
     assert [nid for _, nid in pairs] == list(range(101, 101 + len(pairs)))
+
+
+def test_incremental_daily_kpis_equal_a_rebuild(spark, scratch):
+    import golden
+    from conftest import write_sources
+    from emporium.jobs import loads as LD
+    from emporium.jobs import models as M
+    from emporium.plans import marts
+    from emporium.sources import sinks
+
+    shop = write_sources(spark, f"{scratch}/shop", golden.TABLES)
+    lines = f"{scratch}/lines"
+    spark.read.parquet(f"{shop}/order_lines.parquet").write.parquet(lines)
+    base, db = f"{scratch}/kpi", "kpi_incremental_case"
+    sinks.publish_table(marts.kpi_daily_sales(M.fct_sales(spark, shop, golden.NOW)), base, "kpi_daily_sales", db)
+    before = {r.order_date: tuple(r) for r in spark.table(f"{db}.kpi_daily_sales").collect()}
+    arrivals = frame(spark, "line_arrivals", [(1, 1, 5, 1, 2), (2, 1, 5, 1, 9), (3, 1, 1, 2, 1)])
+    orders, products = (spark.read.parquet(f"{shop}/{t}.parquet") for t in ("shop_orders", "shop_products"))
+    after = LD.refresh_daily_kpis(spark, orders, lines, products, arrivals, base, db, golden.NOW)
+    rebuilt_src = f"{scratch}/rebuilt"
+    write_sources(spark, rebuilt_src, {**golden.TABLES, "order_lines": golden.LINES + [(5, 1, 2)]})
+    rebuilt = marts.kpi_daily_sales(M.fct_sales(spark, rebuilt_src, golden.NOW))
+    got = {r.order_date: tuple(r) for r in after.collect()}
+    assert got == {r.order_date: tuple(r) for r in rebuilt.collect()}
+    untouched = [d for d in got if d.isoformat() == "2026-02-22"]
+    assert untouched and all(got[d] == before[d] for d in untouched)
+    again = LD.refresh_daily_kpis(spark, orders, lines, products, arrivals, base, db, golden.NOW)
+    assert {r.order_date: tuple(r) for r in again.collect()} == got
