@@ -135,30 +135,36 @@ def fct_sales(
     )
 
 
-def kpi_daily_sales(sales: DataFrame) -> DataFrame:
-    """Per order date with sales, newest first.
-
-    ``avg_revenue_per_order`` and ``avg_items_per_order`` are means over fact
-    *lines*, as the original mart defines them despite their names.
-
-    Both distinct counts come from pre-aggregation instead of expanding every
-    fact row once per distinct column: lines fold into one row per order
-    (an order has one date and one customer, as copies of an order are
-    identical), orders into one row per (date, customer), and those into the
-    date. Each step carries exact sums and non-NULL counts, so sums and
-    per-line means are unchanged, and each step shrinks what the next
-    shuffle moves.
+def customer_grain_totals(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Fact rows folded to one row per (keys, customer), for keys that are properties of the order.
+
+    Lines fold into one row per order first (an order has one date, city and
+    customer, as copies of an order are identical), then orders into one row
+    per (keys, customer). Each row carries its order count and exact sums and
+    non-NULL counts of revenue and quantity, so distinct orders and customers
+    per key, sums and per-line means all follow from one more aggregate.
+    This replaces expanding every fact row once per distinct column, and
+    each step shrinks what the next shuffle moves.
     """
-    per_order = sales.groupBy("order_date", "customer_id", "order_id").agg(
+    per_order = sales.groupBy(*keys, "customer_id", "order_id").agg(
         F.sum("revenue").alias("_rev"), F.count("revenue").alias("_n_rev"),
         F.sum("quantity").alias("_qty"), F.count("quantity").alias("_n_qty"),
     )
-    per_customer = per_order.groupBy("order_date", "customer_id").agg(
+    return per_order.groupBy(*keys, "customer_id").agg(
         F.count("order_id").alias("_orders"),
         F.sum("_rev").alias("_rev"), F.sum("_n_rev").alias("_n_rev"),
         F.sum("_qty").alias("_qty"), F.sum("_n_qty").alias("_n_qty"),
     )
-    agg = per_customer.groupBy("order_date").agg(
+
+
+def kpi_daily_sales(sales: DataFrame) -> DataFrame:
+    """Per order date with sales, newest first.
+
+    ``avg_revenue_per_order`` and ``avg_items_per_order`` are means over fact
+    *lines*, as the original mart defines them despite their names. Distinct
+    counts come from :func:`customer_grain_totals`.
+    """
+    agg = customer_grain_totals(sales, ["order_date"]).groupBy("order_date").agg(
         F.sum("_orders").cast("long").alias("total_orders"),
         F.count("customer_id").alias("unique_customers"),
         C.money_sum(F.col("_rev")).alias("total_revenue"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import columns as C
+from emporium.plans.marts import customer_grain_totals
 
 
 def catalog_profile(products: DataFrame) -> DataFrame:
@@ -58,10 +59,8 @@ def table_stats(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def _sales_measures(distinct_customers: bool = False) -> list:
+def _sales_measures() -> list:
     aggs = [F.count_distinct("order_id").alias("total_orders")]
-    if distinct_customers:
-        aggs.append(F.count_distinct("customer_id").alias("unique_customers"))
     aggs += [
         C.money_sum(F.col("revenue")).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_items_sold"),
@@ -70,8 +69,17 @@ def _sales_measures(distinct_customers: bool = False) -> list:
 
 
 def revenue_by_city(sales: DataFrame) -> DataFrame:
-    """Per exact delivery-city label (case, spaces and Unicode form all count)."""
-    return sales.groupBy("delivery_city").agg(*_sales_measures(distinct_customers=True))
+    """Per exact delivery-city label (case, spaces and Unicode form all count).
+
+    The city is a property of the order, so distinct orders and customers come
+    from customer-grain pre-aggregation rather than expanded fact rows.
+    """
+    return customer_grain_totals(sales, ["delivery_city"]).groupBy("delivery_city").agg(
+        F.sum("_orders").cast("long").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
+        C.money_sum(F.col("_rev")).alias("total_revenue"),
+        F.sum("_qty").cast("long").alias("total_items_sold"),
+    )
 
 
 def season_category_revenue(sales: DataFrame) -> DataFrame:
