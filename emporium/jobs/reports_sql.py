@@ -18,7 +18,7 @@ from emporium.params import FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_SECONDS
 CATALOG_PROFILE_SQL = """
 select category, count(*) as product_count, min(price) as min_price, max(price) as max_price,
   cast(round(avg(cast(price as decimal(38,6)))) as decimal(22,0)) as avg_price
-from shop_products group by category order by product_count desc
+from shop_products group by category order by product_count desc, category asc nulls first
 """
 
 FIRST_PRODUCTS_BY_ID_SQL = "select id, name, category, price from shop_products order by id limit 10"

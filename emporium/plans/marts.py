@@ -178,7 +178,7 @@ def kpi_daily_sales(sales: DataFrame) -> DataFrame:
 
 
 def kpi_category_sales(sales: DataFrame) -> DataFrame:
-    """Per category label (exact; NULL its own group), highest revenue first, NULL first."""
+    """Per category label (exact; NULL its own group), highest revenue first, NULL first, ties by label."""
     agg = sales.groupBy("category").agg(
         F.count_distinct("order_id").alias("total_orders"),
         C.money_sum(F.col("revenue")).alias("total_revenue"),
@@ -188,7 +188,7 @@ def kpi_category_sales(sales: DataFrame) -> DataFrame:
     )
     return agg.withColumn(
         "avg_price_per_item", C.safe_ratio(F.col("total_revenue"), F.col("total_items_sold"))
-    ).orderBy(F.desc_nulls_first("total_revenue"))
+    ).orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_first("category"))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ def catalog_profile(products: DataFrame) -> DataFrame:
     """Per raw category label: product count, min, max and whole-number mean price.
 
     Reads every catalogue row, unpriced and non-positive prices included;
-    largest category first. The mean is the exact sum over the count (kept
+    largest category first (ties by label, NULL first). The mean is the exact sum over the count (kept
     to twelve places by decimal division) before rounding halves away from
     zero, so no intermediate six-place rounding can move a half.
     """
@@ -32,7 +32,7 @@ def catalog_profile(products: DataFrame) -> DataFrame:
             F.max("price").alias("max_price"),
             C.round_whole(F.try_divide(F.sum("price"), F.count("price"))).cast("decimal(22,0)").alias("avg_price"),
         )
-        .orderBy(F.desc("product_count"))
+        .orderBy(F.desc("product_count"), F.asc_nulls_first("category"))
     )
 
 
