@@ -98,3 +98,12 @@ def test_quality_report(spark, shop):
 def test_positive_value_checks(spark, shop):
     rows = R.check_positive_values(spark, shop).collect()
     assert sorted((r.table_name, r.id_1, r.id_2) for r in rows) == [("order_lines", 3, 1), ("shop_products", 5, None)]
+
+
+def test_preview_is_twenty_fact_rows(spark, data_dir):
+    from collections import Counter
+    folder = f"{data_dir}/sf0.001"
+    preview = Counter(map(tuple, R.preview_sales(spark, folder).collect()))
+    fact = Counter(map(tuple, J.fct_sales(spark, folder).collect()))
+    assert sum(preview.values()) == 20
+    assert all(fact[row] >= n for row, n in preview.items())
