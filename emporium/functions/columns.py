@@ -11,8 +11,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for a NULL key part before hashing, as the surrogate-key
-# convention of the original marts spells it.
+# Text that stands for a NULL key part before hashing: the placeholder of the
+# widely used surrogate-key convention, so keys agree with marts built that way.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 # Allowed label sets of the derived columns, in the order the rules assign them.

@@ -161,7 +161,7 @@ def kpi_daily_sales(sales: DataFrame) -> DataFrame:
     """Per order date with sales, newest first.
 
     ``avg_revenue_per_order`` and ``avg_items_per_order`` are means over fact
-    *lines*, as the original mart defines them despite their names. Distinct
+    *lines*, as these KPIs are defined, despite their names. Distinct
     counts come from :func:`customer_grain_totals`.
     """
     agg = customer_grain_totals(sales, ["order_date"]).groupBy("order_date").agg(
