@@ -54,9 +54,14 @@ def price_category(price: Column) -> Column:
     )
 
 
+def order_month(ts: Column) -> Column:
+    """Month number 1-12 of the order time."""
+    return F.month(ts)
+
+
 def season(ts: Column) -> Column:
     """Season of the month of ``ts``; NULL falls through to Autumn."""
-    m = F.month(ts)
+    m = order_month(ts)
     return (
         F.when(m.isin(12, 1, 2), "Winter")
         .when(m.isin(3, 4, 5), "Spring")

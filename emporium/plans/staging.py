@@ -29,10 +29,19 @@ def stg_users(users: DataFrame, as_of, now) -> DataFrame:
     )
 
 
+def filter_priced(products: DataFrame) -> DataFrame:
+    """Products with a positive price; NULL, zero and negative prices drop.
+
+    A plain predicate on the column, so it reaches the Parquet scan as a
+    pushed filter.
+    """
+    return products.where(F.col("price") > 0)
+
+
 def stg_products(products: DataFrame, now) -> DataFrame:
-    """Positively priced products with their price band; NULL, zero and negative prices drop."""
+    """Positively priced products with their price band."""
     price = F.col("price")
-    return products.where(price > 0).select(
+    return filter_priced(products).select(
         F.col("id").alias("product_id"),
         F.col("name").alias("product_name"),
         F.col("category"),
