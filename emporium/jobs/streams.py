@@ -73,7 +73,7 @@ def cdc_hourly_change_counts(spark: SparkSession, source_dir: str, work: str | N
     work = work or fresh_dir(spark, "cdc-hourly")
     records = cdc.cdc_read(spark, table_path(source_dir, "order_changes"))
     counts = cdc.hourly_change_counts(records)
-    cdc.write_updates(counts, f"{work}/counts", f"{work}/_checkpoint").awaitTermination()
+    cdc.write_updates(counts, f"{work}/counts", f"{work}/_checkpoint", ["change_hour", "op"]).awaitTermination()
     return cdc.read_latest_updates(spark, f"{work}/counts", ["change_hour", "op"], ["changes"])
 
 
@@ -93,7 +93,7 @@ def stream_line_revenue(spark: SparkSession, source_dir: str, work: str | None =
 def stream_daily_revenue(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     work = work or fresh_dir(spark, "daily-revenue")
     totals = A.daily_totals(_priced_arrivals(spark, source_dir))
-    cdc.write_updates(totals, f"{work}/totals", f"{work}/_checkpoint").awaitTermination()
+    cdc.write_updates(totals, f"{work}/totals", f"{work}/_checkpoint", ["order_date"]).awaitTermination()
     return cdc.read_latest_updates(spark, f"{work}/totals", ["order_date"], ["arrivals", "items", "revenue"])
 
 

@@ -103,7 +103,7 @@ def test_line_stream_equals_batch_and_resumes(spark, scratch):
         priced = A.price_lines(A.read_arrivals(spark, src, 1), orders, products)
         A.append_stream(priced, f"{work}/sink", f"{work}/ck").awaitTermination()
         totals = A.daily_totals(A.price_lines(A.read_arrivals(spark, src, 1), orders, products))
-        cdc.write_updates(totals, f"{work}/totals", f"{work}/ck2").awaitTermination()
+        cdc.write_updates(totals, f"{work}/totals", f"{work}/ck2", ["order_date"]).awaitTermination()
 
     run()
     frame(spark, "line_arrivals", parts[2]).coalesce(1).write.mode("append").parquet(src)
@@ -148,7 +148,7 @@ def test_hourly_counts_count_each_lsn_once(spark, scratch):
     add_part(spark, src, PART_1 + PART_2, 1)
     add_part(spark, src, PART_3, 2)
     counts = cdc.hourly_change_counts(cdc.cdc_read(spark, src, 1))
-    cdc.write_updates(counts, f"{work}/counts", f"{work}/ck").awaitTermination()
+    cdc.write_updates(counts, f"{work}/counts", f"{work}/ck", ["change_hour", "op"]).awaitTermination()
     got = {r.op: r.changes for r in cdc.read_latest_updates(spark, f"{work}/counts", ["change_hour", "op"], ["changes"]).collect()}
     assert got == {"r": 1, "c": 2, "u": 1}
 
