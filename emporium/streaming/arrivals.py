@@ -7,9 +7,12 @@
   watermark: an arrival for an old order still updates its date, and the
   state holds one row per calendar date, so it stays small.
 * Signup loading applies the batch load's rules micro-batch by micro-batch.
-  Its restartable state is the users table itself plus the stream's own sink
-  of added rows; an epoch replayed after a failure reuses the rows that epoch
-  already staged, so ids never change and nothing is appended twice.
+  Its restartable state is an e-mail index partitioned by hash bucket (built
+  from the users table when the stream first starts, extended by every
+  epoch) plus the stream's own sink of added rows. A batch reads only the
+  index buckets of its own e-mails, never the whole customer table; an epoch
+  replayed after a failure reuses the rows it already staged, so ids never
+  change and nothing is appended twice.
 """
 
 from __future__ import annotations
@@ -79,8 +82,31 @@ def append_stream(df: DataFrame, sink: str, checkpoint: str, available_now: bool
     return writer.start()
 
 
-def load_signups_epoch(batch: DataFrame, epoch: int, users_path: str, sink_root: str) -> None:
-    """Apply one micro-batch of registrations to the users table."""
+def email_bucket(col: str = "email", buckets: int = 256):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def build_email_index(users: DataFrame, index_root: str, buckets: int = 256) -> None:
+    """Write the stored e-mails once, partitioned by hash bucket, with the largest stored id beside them."""
+    (
+        users.select("email").where(F.col("email").isNotNull()).distinct()
+        .withColumn("bucket", email_bucket(buckets=buckets))
+        .write.partitionBy("bucket").parquet(f"{index_root}/emails")
+    )
+    users.agg(F.max("id").alias("top_id")).write.parquet(f"{index_root}/top")
+
+
+def load_signups_epoch(
+    batch: DataFrame, epoch: int, users_path: str, sink_root: str, index_root: str, buckets: int = 256
+) -> None:
+    """Apply one micro-batch of registrations to the users table.
+
+    Conflicts are looked up in the e-mail index, reading only the hash
+    buckets this batch's e-mails fall in; the last id comes from the index's
+    starting id and the ids this stream has already given. A replayed epoch
+    reuses the rows it staged, and rows already appended are not appended
+    again, so ids never change and nothing is loaded twice.
+    """
     spark = batch.sparkSession
     staged = read_if_present(spark, sink_root)
     redo = None
@@ -88,16 +114,18 @@ def load_signups_epoch(batch: DataFrame, epoch: int, users_path: str, sink_root:
         redo = staged.where(F.col("epoch") == epoch).drop("epoch")
         if redo.isEmpty():
             redo = None
-    users = spark.read.parquet(users_path)
     if redo is None:
-        stored = users
+        keyed = batch.select("arrival_seq", "name", "surname", "email", "birthdate")
+        touched = [r[0] for r in keyed.where(F.col("email").isNotNull())
+                   .select(email_bucket(buckets=buckets)).distinct().collect()]
+        known = spark.read.parquet(f"{index_root}/emails").where(F.col("bucket").isin(touched)).select("email")
+        top = spark.read.parquet(f"{index_root}/top").first()[0] or 0
         if staged is not None:
-            later = staged.where(F.col("epoch") >= epoch).select("id")
-            stored = users.join(later, "id", "left_anti")
-        top = stored.agg(F.max("id")).first()[0] or 0
-        fresh = insert_if_absent(
-            stored, batch.select("arrival_seq", "name", "surname", "email", "birthdate"), ["email"], "arrival_seq"
-        )
+            # Earlier epochs are committed, so their e-mails are in the index
+            # (a failed epoch is replayed, and indexed, before any later one).
+            given = staged.where(F.col("epoch") < epoch).agg(F.max("id")).first()[0]
+            top = max(top, given or 0)
+        fresh = insert_if_absent(known, keyed, ["email"], "arrival_seq")
         if fresh.isEmpty():
             return
         with_ids = assign_dense_ids(fresh, "arrival_seq", start=top, id_col="id").select(
@@ -105,19 +133,32 @@ def load_signups_epoch(batch: DataFrame, epoch: int, users_path: str, sink_root:
         )
         with_ids.write.mode("overwrite").parquet(f"{sink_root}/epoch={epoch}")
         redo = spark.read.parquet(f"{sink_root}/epoch={epoch}")
+    users = spark.read.parquet(users_path)
     lo = redo.agg(F.min("id")).first()[0]
     present = users.where(F.col("id") >= lo).select("id")
     missing = redo.join(present, "id", "left_anti")
     append_rows(missing.select(*users.columns), users_path)
+    (
+        redo.select("email").where(F.col("email").isNotNull())
+        .withColumn("bucket", email_bucket(buckets=buckets))
+        .write.mode("append").partitionBy("bucket").parquet(f"{index_root}/emails")
+    )
 
 
 def load_signups_stream(
-    signups: DataFrame, users_path: str, sink_root: str, checkpoint: str, available_now: bool = True
+    signups: DataFrame, users_path: str, sink_root: str, checkpoint: str, available_now: bool = True,
+    index_root: str | None = None, buckets: int = 256,
 ) -> StreamingQuery:
+    """Start the sign-up stream; the e-mail index is built from the users table on first start."""
+    spark = signups.sparkSession
+    index_root = index_root or f"{checkpoint.rstrip('/')}_emails"
+    if read_if_present(spark, f"{index_root}/top") is None:
+        build_email_index(spark.read.parquet(users_path), index_root, buckets)
+
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            load_signups_epoch(batch, epoch, users_path, sink_root)
+            load_signups_epoch(batch, epoch, users_path, sink_root, index_root, buckets)
         finally:
             batch.unpersist()
 

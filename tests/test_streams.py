@@ -159,3 +159,19 @@ def test_kafka_columns_map_onto_the_record_layout(spark):
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
     row = cdc.cdc_unwrap(cdc.classify(cdc.kafka_records(kafka))).first()
     assert (row.kafka_partition, row.kafka_offset, row.id, row.op, row.lsn) == (3, 42, 1, "c", 5)
+
+
+def test_signup_epoch_replay_keeps_ids_and_adds_nothing_twice(spark, scratch):
+    # Names and addresses are made up for the test.
+    users = f"{scratch}/users"
+    frame(spark, "shop_users", [(7, "a", "b", "a@example.com", None)]).write.parquet(users)
+    A.build_email_index(spark.read.parquet(users), f"{scratch}/index")
+    batch = frame(spark, "user_signups", [(1, 1, "n1", "s1", "x@example.com", None), (2, 1, "n2", "s2", None, None),
+                                          (3, 1, "n3", "s3", "a@example.com", None)])
+    for _ in range(2):
+        A.load_signups_epoch(batch, 0, users, f"{scratch}/added", f"{scratch}/index")
+    assert sorted((r.id, r.arrival_seq) for r in spark.read.parquet(f"{scratch}/added").collect()) == [(8, 1), (9, 2)]
+    assert sorted(r.id for r in spark.read.parquet(users).collect()) == [7, 8, 9]
+    later = frame(spark, "user_signups", [(4, 2, "n4", "s4", "x@example.com", None), (5, 2, "n5", "s5", "y@example.com", None)])
+    A.load_signups_epoch(later, 1, users, f"{scratch}/added", f"{scratch}/index")
+    assert sorted(r.id for r in spark.read.parquet(users).collect()) == [7, 8, 9, 10]
