@@ -117,15 +117,19 @@ def segment_summary(dim: DataFrame) -> DataFrame:
 def age_group_sales(sales: DataFrame, users_stg: DataFrame) -> DataFrame:
     """Sales per customer age group; fact rows of unknown customers get a NULL group.
 
-    The age group of a customer in the dimension is the staging view's, so
-    the join reads only (user_id, age_group) instead of the whole dimension.
+    The age group is a property of the customer, so the fact first folds to
+    one row per customer (order count and exact revenue), and only those rows
+    are joined to the customers' (user_id, age_group): the join moves one row
+    per customer instead of one per line, and a customer with a large share
+    of all orders is a single row in it. The dimension takes its age group
+    unchanged from the staging view, so the join reads the view.
     """
     groups = users_stg.select(F.col("user_id").alias("customer_id"), "age_group")
-    joined = sales.select("customer_id", "order_id", "revenue").join(groups, "customer_id", "left")
-    return joined.groupBy("age_group").agg(
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("order_id").alias("total_orders"),
-        C.money_sum(F.col("revenue")).alias("total_revenue"),
+    per_customer = customer_grain_totals(sales, []).join(groups, "customer_id", "left")
+    return per_customer.groupBy("age_group").agg(
+        F.count("customer_id").alias("unique_customers"),
+        F.sum("_orders").cast("long").alias("total_orders"),
+        C.money_sum(F.col("_rev")).alias("total_revenue"),
     )
 
 
