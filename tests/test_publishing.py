@@ -80,3 +80,23 @@ def test_create_shop_tables_declares_typed_tables(spark, scratch):
     LD.create_shop_tables(spark, "shop_case", f"{scratch}/db")
     frame(spark, "shop_users", [(1, "a", "b", None, None)]).write.insertInto("shop_case.shop_users")
     assert spark.table("shop_case.shop_users").count() == 1
+
+
+def test_clustered_write_spreads_a_hot_customer_within_its_bucket(spark, scratch):
+    import datetime as dt
+    rows = [(i, 1 if i % 3 == 0 else i, dt.date(2026, 1, 1) + dt.timedelta(days=i % 90)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, order_date date")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS layout_case LOCATION '{scratch}/db'")
+    out = sinks.write_clustered(df, f"{scratch}/fact", "layout_case.fact", buckets=4, spread=4)
+    assert sorted(map(tuple, out.collect())) == sorted(rows)
+    hot_files, hot_buckets = set(), set()
+    for name in os.listdir(f"{scratch}/fact"):
+        if not name.endswith(".parquet"):
+            continue
+        table = pq.read_table(os.path.join(f"{scratch}/fact", name))
+        dates = table.column("order_date").to_pylist()
+        assert dates == sorted(dates)
+        if 1 in set(table.column("customer_id").to_pylist()):
+            hot_files.add(name)
+            hot_buckets.add(int(re.search(r"_(\d{5})\.c\d{3}", name).group(1)))
+    assert len(hot_files) > 1 and len(hot_buckets) == 1
