@@ -55,6 +55,31 @@ def land_raw_batch(spark: SparkSession, source_dir: str, base_uri: str | None =
     return sinks.land_raw_batch(spark, tables, base)
 
 
+CO_LOCATED_KEYS = {"shop_orders": "id", "order_lines": "order_id"}
+
+
+def land_co_located(
+    spark: SparkSession, source_dir: str, base_uri: str | None = None, database: str = "emporium_raw",
+    buckets: int = 64,
+) -> DataFrame:
+    """Land the four sources with orders and lines bucketed by order key, for shuffle-free marts.
+
+    Read them back with :func:`emporium.sources.tables.read_catalog_sources`
+    and build the models from those. Returns ``table_name, rows_written``.
+    """
+    base = base_uri or fresh_dir(spark, "co-located")
+    tables = {name: scan_source(spark, source_dir, name) for name in SOURCE_TABLES}
+    paths = sinks.land_co_located(spark, tables, base, database, CO_LOCATED_KEYS, buckets)
+    parts = [
+        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(n).alias("table_name"), "rows_written")
+        for n, p in paths.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def write_fact_clustered(
     spark: SparkSession, source_dir: str, target: str | None = None, buckets: int = 16, now=REPORT_TIME
 ) -> DataFrame:

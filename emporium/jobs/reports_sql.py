@@ -246,6 +246,8 @@ union all select 'shop_orders', count(*) from shop_orders
 union all select 'order_lines', count(*) from order_lines
 """
 
+LAND_CO_LOCATED_SQL = LAND_RAW_BATCH_SQL
+
 WRITE_FACT_CLUSTERED_SQL = FCT_SALES_SQL
 
 PUBLISH_STAGING_VIEWS_SQL = f"""

@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.sources.schemas import SCHEMAS
 
@@ -55,6 +56,18 @@ def read_sources(spark: SparkSession, source_dir: str) -> Sources:
     )
 
 
+def read_catalog_sources(spark: SparkSession, database: str) -> Sources:
+    """The four sources as catalog tables, keeping any bucket layout they were landed with."""
+    def table(name: str) -> DataFrame:
+        df = spark.table(f"`{database}`.`{name}`")
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+    return Sources(
+        users=table("shop_users"), products=table("shop_products"),
+        orders=table("shop_orders"), lines=table("order_lines"),
+    )
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 

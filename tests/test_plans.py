@@ -39,3 +39,19 @@ def test_every_job_plan_is_jvm_side_and_join_safe(spark, data_dir, name, case):
     text = plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, name
+
+
+def test_co_located_landing_builds_the_fact_without_shuffling_lines(spark, data_dir, tmp_path):
+    from emporium.jobs import loads as LD
+    from emporium.params import REPORT_DATE, REPORT_TIME
+    from emporium.plans import marts
+    from emporium.sources.tables import read_catalog_sources, read_sources
+
+    folder = f"{data_dir}/sf0.001"
+    LD.land_co_located(spark, folder, str(tmp_path), "co_located_case", buckets=8).collect()
+    landed = marts.build_models(read_catalog_sources(spark, "co_located_case"), REPORT_DATE, REPORT_TIME)
+    plain = marts.build_models(read_sources(spark, folder), REPORT_DATE, REPORT_TIME)
+    fact = landed.fct_sales(REPORT_TIME)
+    assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, plain.fct_sales(REPORT_TIME).collect()))
+    assert "Exchange hashpartitioning(order_id" not in plan(fact)
+    assert "Exchange hashpartitioning" not in plan(landed.order_aggs)
