@@ -21,7 +21,16 @@ from emporium.plans import marts, staging
 from emporium.plans import staging_views as V
 from emporium.sources import sinks
 from emporium.sources.schemas import SCHEMAS, SOURCE_TABLES, ddl
-from emporium.sources.tables import fresh_dir, materialize, read_sources, scan_parquet, scan_source, table_path
+from emporium.sources.tables import (
+    Sources,
+    fresh_dir,
+    materialize,
+    read_catalog_sources,
+    read_sources,
+    scan_parquet,
+    scan_source,
+    table_path,
+)
 
 MARTS_DATABASE = "emporium_marts"
 
@@ -101,9 +110,8 @@ def _publish_all(jobs: dict[str, tuple[DataFrame, str, str, str | None]]) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def refresh_marts(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=REPORT_DATE, now=REPORT_TIME,
-    database: str = MARTS_DATABASE,
+def publish_marts(
+    spark: SparkSession, src: Sources, out: str, as_of=REPORT_DATE, now=REPORT_TIME, database: str = MARTS_DATABASE,
 ) -> DataFrame:
     """Rebuild and publish fct_sales and dim_users, then both KPI tables from the written fact.
 
@@ -113,8 +121,7 @@ def refresh_marts(
     publishing and is written beside the marts; its failures never withhold
     them. Returns ``mart, row_count``.
     """
-    out = out_dir or fresh_dir(spark, "marts")
-    m = models(spark, source_dir, as_of, now).sharing_order_aggregates(materialize)
+    m = marts.build_models(src, as_of, now).sharing_order_aggregates(materialize)
     paths = _publish_all({
         "fct_sales": (m.fct_sales(now), out, "fct_sales", database),
         "dim_users": (m.dim_users(), out, "dim_users", database),
@@ -124,7 +131,6 @@ def refresh_marts(
         "kpi_daily_sales": (marts.kpi_daily_sales(written_fact), out, "kpi_daily_sales", database),
         "kpi_category_sales": (marts.kpi_category_sales(written_fact), out, "kpi_category_sales", database),
     }))
-    src = read_sources(spark, source_dir)
     tables = {"shop_users": src.users, "shop_products": src.products, "shop_orders": src.orders, "order_lines": src.lines}
     sinks.publish_table(Q.quality_report(tables, written_fact), out, "quality_report", database)
     parts = [
@@ -137,6 +143,28 @@ def refresh_marts(
     return result
 
 
+def refresh_marts(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=REPORT_DATE, now=REPORT_TIME,
+    database: str = MARTS_DATABASE,
+) -> DataFrame:
+    """Rebuild all four marts from the source folder; see :func:`publish_marts`."""
+    out = out_dir or fresh_dir(spark, "marts")
+    return publish_marts(spark, read_sources(spark, source_dir), out, as_of, now, database)
+
+
+def refresh_marts_from_catalog(
+    spark: SparkSession, source_database: str, out_dir: str | None = None, as_of=REPORT_DATE, now=REPORT_TIME,
+    database: str = MARTS_DATABASE,
+) -> DataFrame:
+    """Rebuild all four marts from sources landed by :func:`land_co_located`.
+
+    With orders and lines bucketed by order key, the fact and the order
+    aggregates are built without shuffling the lines.
+    """
+    out = out_dir or fresh_dir(spark, "marts")
+    return publish_marts(spark, read_catalog_sources(spark, source_database), out, as_of, now, database)
+
+
 def refresh_daily_kpis(
     spark: SparkSession, orders: DataFrame, lines_path: str, products: DataFrame, arrivals: DataFrame,
     kpi_base: str, database: str, now=REPORT_TIME,

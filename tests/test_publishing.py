@@ -100,3 +100,13 @@ def test_clustered_write_spreads_a_hot_customer_within_its_bucket(spark, scratch
             hot_files.add(name)
             hot_buckets.add(int(re.search(r"_(\d{5})\.c\d{3}", name).group(1)))
     assert len(hot_files) > 1 and len(hot_buckets) == 1
+
+
+def test_refresh_from_co_located_sources_matches(spark, scratch):
+    shop = write_sources(spark, f"{scratch}/shop", golden.TABLES)
+    LD.land_co_located(spark, shop, f"{scratch}/land", "golden_landed", buckets=4).collect()
+    a = LD.refresh_marts_from_catalog(spark, "golden_landed", f"{scratch}/a", golden.AS_OF, golden.NOW, "refresh_c")
+    b = LD.refresh_marts(spark, shop, f"{scratch}/b", golden.AS_OF, golden.NOW, "refresh_d")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    fact_c = sorted(map(tuple, spark.table("refresh_c.fct_sales").collect()))
+    assert fact_c == sorted(map(tuple, spark.table("refresh_d.fct_sales").collect()))
