@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.params import REPORT_DATE, REPORT_TIME
 from emporium.plans import marts, staging
 from emporium.sources import sinks
-from emporium.sources.tables import Sources, fresh_dir, scan_source, table_path
+from emporium.sources.tables import Sources, fresh_dir, materialize, scan_source, table_path
 from emporium.streaming import arrivals as A
 from emporium.streaming import cdc
 
@@ -80,7 +80,8 @@ def cdc_hourly_change_counts(spark: SparkSession, source_dir: str, work: str | N
 def _priced_arrivals(spark: SparkSession, source_dir: str, now=REPORT_TIME) -> DataFrame:
     arrivals = A.read_arrivals(spark, table_path(source_dir, "line_arrivals"))
     products = staging.stg_products(scan_source(spark, source_dir, "shop_products"), now)
-    return A.price_lines(arrivals, scan_source(spark, source_dir, "shop_orders"), products)
+    keys = materialize(A.order_keys(scan_source(spark, source_dir, "shop_orders")), "order-keys")
+    return A.price_lines(arrivals, keys, products)
 
 
 def stream_line_revenue(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:

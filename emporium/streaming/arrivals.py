@@ -1,6 +1,7 @@
 """Streams of arriving order lines and customer registrations.
 
-* Line pricing is a stateless stream-static join: each arrival is matched to
+* Line pricing is a stateless stream-static join against order keys written
+  once when the stream starts: each arrival is matched to
   its order (copies of an order collapse first) and to the priced catalogue,
   and appended to a Parquet sink whose commit log makes it exactly-once.
 * Daily totals are a streaming aggregation keyed by order date with no
@@ -46,20 +47,27 @@ def read_signups(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(stream_glob(path))
 
 
-def price_lines(arrivals: DataFrame, orders: DataFrame, products_stg: DataFrame) -> DataFrame:
-    """Arrivals of known orders and priced products, with customer, date and exact revenue.
-
-    Works on a stream or a batch alike; ``orders`` and ``products_stg`` are static.
-    """
-    order_keys = orders.dropDuplicates(["id"]).select(
+def order_keys(orders: DataFrame) -> DataFrame:
+    """One row per order id (copies of an order collapse): customer and order date."""
+    return orders.dropDuplicates(["id"]).select(
         F.col("id").alias("order_id"),
         F.col("user_id").alias("customer_id"),
         F.col("order_timestamp").cast("date").alias("order_date"),
     )
+
+
+def price_lines(arrivals: DataFrame, keys: DataFrame, products_stg: DataFrame) -> DataFrame:
+    """Arrivals of known orders and priced products, with customer, date and exact revenue.
+
+    Works on a stream or a batch alike. ``keys`` is :func:`order_keys` of the
+    orders; a stream-static join re-evaluates its static side every
+    micro-batch, so streaming jobs pass keys written once to a table rather
+    than de-duplicating the orders again for each batch.
+    """
     prices = products_stg.select("product_id", F.col("price").alias("unit_price"))
     q = C.clean_quantity(F.col("quantity"))
     return (
-        arrivals.join(order_keys, "order_id")
+        arrivals.join(keys, "order_id")
         .join(prices, "product_id")
         .select(
             "arrival_seq", "order_id", "product_id", "customer_id", "order_date",

@@ -100,16 +100,16 @@ def test_line_stream_equals_batch_and_resumes(spark, scratch):
         frame(spark, "line_arrivals", rows).coalesce(1).write.mode("append").parquet(src)
 
     def run():
-        priced = A.price_lines(A.read_arrivals(spark, src, 1), orders, products)
+        priced = A.price_lines(A.read_arrivals(spark, src, 1), A.order_keys(orders), products)
         A.append_stream(priced, f"{work}/sink", f"{work}/ck").awaitTermination()
-        totals = A.daily_totals(A.price_lines(A.read_arrivals(spark, src, 1), orders, products))
+        totals = A.daily_totals(A.price_lines(A.read_arrivals(spark, src, 1), A.order_keys(orders), products))
         cdc.write_updates(totals, f"{work}/totals", f"{work}/ck2", ["order_date"]).awaitTermination()
 
     run()
     frame(spark, "line_arrivals", parts[2]).coalesce(1).write.mode("append").parquet(src)
     run()
     streamed = sorted(map(tuple, spark.read.parquet(f"{work}/sink").select(*A.LINE_REVENUE_COLUMNS).collect()))
-    batch = A.price_lines(frame(spark, "line_arrivals", [r for p in parts for r in p]), orders, products)
+    batch = A.price_lines(frame(spark, "line_arrivals", [r for p in parts for r in p]), A.order_keys(orders), products)
     assert streamed == sorted(map(tuple, batch.collect()))
     assert [r[0] for r in streamed] == [1, 3, 5]
     totals = {r.order_date: (r.arrivals, r.items, r.revenue) for r in
