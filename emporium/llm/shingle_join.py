@@ -37,6 +37,7 @@ from emporium.llm.signature_tree import Level, build_tree, candidate_pairs, rais
 from emporium.sources.tables import materialize
 
 BLOCK_SETS = 256
+TASK_SETS = 2048
 BLOCK_TOKENS = 1 << 18
 CHUNK_TOKENS = 1 << 21
 
@@ -148,12 +149,15 @@ def _neighbour_links(signatures: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(batches) -> Iterator[pa.RecordBatch]:
-    """Pack sorted sets (hood, n, set_key, tokens) into blocks, each with its tree's root."""
+    """Pack sorted sets (hood, n, set_key, tokens) into blocks, each with its tree's root.
+
+    A neighbourhood is cut only if it alone fills a block.
+    """
     task, made = TaskContext.get().partitionId(), 0
     hoods, keys, sets, held = [], [], [], 0
 
-    def pack():
-        root: Level = build_tree(sets)[-1]
+    def pack(hoods, keys, sets):
+        root = build_tree(sets)[-1]
         return pa.RecordBatch.from_pydict({
             "block": [(task << 32) + made], "first_hood": [hoods[0]], "last_hood": [hoods[-1]],
             "low": [int(root.low[0])], "high": [int(root.high[0])], "slack": [int(root.slack[0])],
@@ -165,15 +169,18 @@ def _blocks(batches) -> Iterator[pa.RecordBatch]:
         for hood, key, tokens in zip(*(batch.column(c).to_pylist() for c in ("hood", "set_key", "tokens"))):
             tokens = np.frombuffer(tokens, np.uint64)
             if sets and (len(sets) >= BLOCK_SETS or held + len(tokens) > BLOCK_TOKENS):
-                yield pack()
+                cut = hoods.index(hoods[-1]) if hoods[-1] == hood else 0
+                cut = cut or len(sets)
+                yield pack(hoods[:cut], keys[:cut], sets[:cut])
                 made += 1
-                hoods, keys, sets, held = [], [], [], 0
+                hoods, keys, sets = hoods[cut:], keys[cut:], sets[cut:]
+                held = sum(map(len, sets))
             hoods.append(hood)
             keys.append(key)
             sets.append(tokens)
             held += len(tokens)
     if sets:
-        yield pack()
+        yield pack(hoods, keys, sets)
 
 
 def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
@@ -220,8 +227,7 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
                 i, j = similar_pairs(sets, others, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[i]), pa.array(other_keys[j])], ["a", "b"])
 
-    # Comparing is much work for few bytes, so blocks are dealt out evenly.
-    return within.unionByName(across).repartition("a", "b").mapInArrow(compare, "a long, b long")
+    return within.unionByName(across).mapInArrow(compare, "a long, b long")
 
 
 def group_similar_texts(
@@ -245,9 +251,11 @@ def group_similar_texts(
     firsts = signed.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.min("n_shingles").alias("n"))
     hoods = connected_components(_neighbour_links(signed, percent))
+    members = firsts.join(hoods.withColumnRenamed("node", "set_key"), "set_key").withColumnRenamed("component", "hood")
+    # Large neighbourhoods are dealt out to several tasks.
+    shares = members.groupBy("hood").agg(F.ceil(F.count("*") / TASK_SETS).alias("shares"))
     members = materialize(
-        firsts.join(hoods.withColumnRenamed("node", "set_key"), "set_key")
-        .withColumnRenamed("component", "hood"), "members")
+        members.join(shares, "hood").withColumn("share", F.pmod("set_key", "shares")).drop("shares"), "members")
     wanted = texts.sparkSession.sparkContext.broadcast(build_bit_filter(members.select("id")))
 
     def reread(batches):
@@ -259,8 +267,8 @@ def group_similar_texts(
 
     sets = texts.mapInArrow(reread, "id long, tokens binary").join(members, "id")
     blocks = materialize(
-        sets.select("hood", "n", "set_key", "tokens").repartitionByRange("hood", "n", "set_key")
-        .sortWithinPartitions("hood", "n", "set_key").mapInArrow(_blocks, _BLOCKS), "blocks")
+        sets.repartition("hood", "share").sortWithinPartitions("hood", "share", "n", "set_key")
+        .select("hood", "set_key", "tokens").mapInArrow(_blocks, _BLOCKS), "blocks")
     groups = connected_components(_links(blocks, percent)).withColumnRenamed("node", "set_key")
 
     heads = firsts.join(groups, "set_key", "left").select(
