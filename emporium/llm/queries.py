@@ -16,9 +16,20 @@ from emporium.llm.language import identify_languages
 from emporium.llm.mixing import mix_sources
 from emporium.llm.shingle_join import group_similar_texts
 from emporium.llm.toxicity import score_toxicity, train_toxicity
+from emporium.llm.url_templates import filter_urls, longest_rule, url_host, url_path
 from emporium.sources.tables import scan_parquet, table_path
 
 
+# What the crawl's owners have decided on, by host and start of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(folder, name))
 
@@ -67,3 +78,15 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     return tripped.select(
         "doc_id", (F.octet_length("trip.packed") / 4).cast("long").alias("n_tokens"),
         F.sha2("trip.packed", 256).alias("ids_sha256"), F.sha2("trip.decoded", 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL: by the longest rule that fits, else by what rules say of similar paths."""
+    pages = _table(spark, folder, "pages").select(
+        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    ruled = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), URL_RULES))
+    decided = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in URL_RULES.items()])
+    judged = filter_urls(ruled.withColumn("unwanted", decided == "block"))
+    return judged.select(
+        "page_id", "host", "path", "rule",
+        F.coalesce(decided, F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template")
