@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from emporium.llm.bpe import encode_text, load_ranks, pack_round_trip
 from emporium.llm.language import identify_languages
 from emporium.llm.mixing import mix_sources
+from emporium.llm.pivot_index import link_near_vectors
 from emporium.llm.shingle_join import group_similar_texts
 from emporium.llm.toxicity import score_toxicity, train_toxicity
 from emporium.llm.url_templates import filter_urls, longest_rule, url_host, url_path
+from emporium.llm.vantage_tree import nearest_vectors
 from emporium.sources.tables import scan_parquet, table_path
 
 
@@ -90,3 +92,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "page_id", "host", "path", "rule",
         F.coalesce(decided, F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.93 or more."""
+    return link_near_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest_vectors(embeddings, embeddings.filter("vec_id % 100 = 0"), k=10)
