@@ -50,7 +50,8 @@ class ByteBpe:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(pattern), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.token_sizes = np.zeros(max(order.values()) + 2, np.int64)
+        self.reserved = max(order.values()) + 1  # the first id that no text encodes to
+        self.token_sizes = np.zeros(self.reserved, np.int64)
         self.token_sizes[[order[t] for t in tokens]] = [len(t) for t in tokens]
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.bpe import encode_text, load_ranks, pack_round_trip
+from emporium.llm.chat import format_conversations, read_conversations
 from emporium.llm.language import identify_languages
 from emporium.llm.mixing import mix_sources
 from emporium.llm.pivot_index import link_near_vectors
@@ -19,7 +20,8 @@ from emporium.llm.shingle_join import group_similar_texts
 from emporium.llm.toxicity import score_toxicity, train_toxicity
 from emporium.llm.url_templates import filter_urls, longest_rule, url_host, url_path
 from emporium.llm.vantage_tree import nearest_vectors
-from emporium.sources.tables import scan_parquet, table_path
+from emporium.llm.warc import read_archive, write_archive
+from emporium.sources.tables import fresh_dir, materialize, scan_parquet, table_path
 
 
 # What the crawl's owners have decided on, by host and start of the path.
@@ -69,12 +71,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(_table(spark, folder, "documents"))
 
 
-def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Token counts of every document, with digests of its ids and of what they decode to.
+def _ranks(spark: SparkSession, vocabulary: str | None):
+    """Ranks from the given file; by default the multilingual ones in the folder TOKENIZER_DIR."""
+    return load_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
-    ``vocabulary`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
-    """
-    ranks = load_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of what they decode to."""
+    ranks = _ranks(spark, vocabulary)
     ids = encode_text(F.col("text"), ranks)
     tripped = _table(spark, folder, "documents").select("doc_id", pack_round_trip(ids, ranks).alias("trip"))
     return tripped.select(
@@ -103,3 +107,32 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest_vectors(embeddings, embeddings.filter("vec_id % 100 = 0"), k=10)
+
+
+def chat_round_trip(conversations: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Format conversations as tokens and describe what can be read back from them.
+
+    One row per conversation: its turns and the text under the loss mask, as counts and digests.
+    """
+    ranks = _ranks(conversations.sparkSession, vocabulary)
+    back = read_conversations(format_conversations(conversations, ranks), ranks)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = F.array_join("trained", "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+        F.length("rendered").cast("long").alias("formatted_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, then look each one up and describe the record found."""
+    pages = _table(spark, folder, "pages")
+    records = read_archive(pages, write_archive(pages, fresh_dir(spark, "archive")))
+    read = materialize(records.select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to"), "records")
+    # A revisit's payload is that of the response it refers to.
+    stored = read.filter("refers_to IS NULL").select(
+        F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = read.filter("refers_to IS NOT NULL").drop("payload_bytes", "payload_digest").join(stored, "refers_to")
+    return read.filter("refers_to IS NULL").unionByName(revisits)
