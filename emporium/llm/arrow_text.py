@@ -1,7 +1,7 @@
 """Vectorised access to text columns of Arrow batches.
 
-Texts are handled as the UTF-8 bytes Arrow already holds, in slices of a few
-megabytes, so the working arrays of a task stay small however many rows a
+Texts are handled as the UTF-8 bytes Arrow already holds, in slices of about a
+megabyte, so the working arrays of a task stay small however many rows a
 batch has or however long its texts are.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _U64 = np.uint64
 _ROOT = 0x9E3779B97F4A7C15

@@ -9,6 +9,7 @@ text. Words repeat a lot, so a task encodes each different one once for many tex
 from __future__ import annotations
 
 import base64
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,8 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from emporium.llm.arrow_text import byte_range_hashes, text_slices
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMORY_WORDS = 1 << 20
+MEMORY_WORDS = 1 << 19
+ENCODED_AT_ONCE = 4096
 # First bytes of non-ASCII white space, among others, and ASCII white space.
 _MAY_BE_SPACE = np.zeros(256, bool)
 _MAY_BE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3, *range(9, 14), *range(28, 33)]] = True
@@ -62,7 +64,9 @@ class ByteBpe:
         self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self, words: np.ndarray, spelled: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+        found = [
+            encoding.ids for k in range(0, len(spelled), ENCODED_AT_ONCE)
+            for encoding in self.tokenizer.encode_batch_fast(spelled[k : k + ENCODED_AT_ONCE], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         ids = np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))
@@ -167,15 +171,17 @@ def token_characters(ids: Column, ranks) -> Column:
     return locate(ids)
 
 
-def pack_round_trip(ids: Column, ranks) -> Column:
-    """Ids as unsigned 32-bit little-endian integers, and the bytes they decode to, in one pass."""
-    @F.arrow_udf("struct<packed binary, decoded binary>")
-    def pack(column: pa.Array) -> pa.Array:
-        bpe, packed, decoded = codec(ranks.value), [], []
+def id_digests(ids: Column, ranks) -> Column:
+    """Number of ids, SHA-256 of the ids as unsigned 32-bit little-endian integers, and of the bytes they decode to, in hex."""
+    @F.arrow_udf("struct<n long, ids string, decoded string>")
+    def digest(column: pa.Array) -> pa.Array:
+        bpe, sizes, packed, decoded = codec(ranks.value), [], [], []
         for x in _lists(column):
-            packed.append(x.astype("<u4").tobytes())
-            decoded.append(bpe.decode(x).tobytes())
+            sizes.append(len(x))
+            packed.append(hashlib.sha256(x.astype("<u4")).hexdigest())
+            decoded.append(hashlib.sha256(bpe.decode(x)).hexdigest())
         return pa.StructArray.from_arrays(
-            [pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], ["packed", "decoded"])
+            [pa.array(sizes, pa.int64()), pa.array(packed, pa.string()), pa.array(decoded, pa.string())],
+            ["n", "ids", "decoded"])
 
-    return pack(ids)
+    return digest(ids)

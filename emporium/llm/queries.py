@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.bpe import encode_text, load_ranks, pack_round_trip
+from emporium.llm.bpe import encode_text, id_digests, load_ranks
 from emporium.llm.chat import format_conversations, read_conversations
 from emporium.llm.language import identify_languages
 from emporium.llm.mixing import mix_sources
@@ -79,23 +79,10 @@ def _ranks(spark: SparkSession, vocabulary: str | None):
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of what they decode to."""
     ranks = _ranks(spark, vocabulary)
-    ids = encode_text(F.col("text"), ranks)
-    tripped = _table(spark, folder, "documents").select("doc_id", pack_round_trip(ids, ranks).alias("trip"))
-    return tripped.select(
-        "doc_id", (F.octet_length("trip.packed") / 4).cast("long").alias("n_tokens"),
-        F.sha2("trip.packed", 256).alias("ids_sha256"), F.sha2("trip.decoded", 256).alias("decoded_sha256"))
-
-
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL: by the longest rule that fits, else by what rules say of similar paths."""
-    pages = _table(spark, folder, "pages").select(
-        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ruled = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), URL_RULES))
-    decided = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in URL_RULES.items()])
-    judged = filter_urls(ruled.withColumn("unwanted", decided == "block"))
-    return judged.select(
-        "page_id", "host", "path", "rule",
-        F.coalesce(decided, F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template")
+    digests = id_digests(encode_text(F.col("text"), ranks), ranks)
+    return _table(spark, folder, "documents").select("doc_id", digests.alias("found")).select(
+        "doc_id", F.col("found.n").alias("n_tokens"), F.col("found.ids").alias("ids_sha256"),
+        F.col("found.decoded").alias("decoded_sha256"))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ from emporium.sources.tables import materialize
 BLOCK_SETS = 256
 TASK_SETS = 2048
 BLOCK_TOKENS = 1 << 18
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 19
 
 _BLOCKS = (
     "block long, first_hood long, last_hood long, low long, high long, slack long, bits binary, "
