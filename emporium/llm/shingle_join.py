@@ -39,7 +39,8 @@ from emporium.sources.tables import materialize
 BLOCK_SETS = 256
 TASK_SETS = 2048
 BLOCK_TOKENS = 1 << 18
-CHUNK_TOKENS = 1 << 19
+CHUNK_TOKENS = 1 << 18
+COUNTED_TOKENS = 1 << 22
 
 _BLOCKS = (
     "block long, first_hood long, last_hood long, low long, high long, slack long, bits binary, "
@@ -71,13 +72,30 @@ def _signed(tokens: np.ndarray) -> pa.Array:
     return pa.array(tokens.view(np.int64))
 
 
+def _short(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(32)).astype(np.uint32)
+
+
 def _repeated_tokens(texts: DataFrame, words: int) -> np.ndarray:
-    """Bit table of the tokens that repeat often across different texts."""
+    """Bit table of the tokens, by their upper half, that repeat often across different texts."""
+    def repeats(held):
+        tokens, n = np.unique(np.concatenate(held), return_counts=True)
+        more = n > 1
+        return pa.RecordBatch.from_arrays([pa.array(tokens[more].astype(np.int64)), pa.array(n[more])], ["token", "n"])
+
     def count(batches):
+        seen, held, size = set(), [], 0
         for _, sets in _chunks(batches, words):
-            different = list({_set_key(s): s for s in sets}.values())
-            tokens, n = np.unique(np.concatenate(different), return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(tokens[n > 1]), pa.array(n[n > 1])], ["token", "n"])
+            for tokens in sets:
+                if (key := _set_key(tokens)) not in seen:
+                    seen.add(key)
+                    held.append(_short(tokens))
+                    size += len(tokens)
+            if size >= COUNTED_TOKENS:
+                yield repeats(held)
+                held, size = [], 0
+        if held:
+            yield repeats(held)
 
     counts = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     return build_bit_filter(materialize(counts.filter("n >= 4").select("token"), "tokens"))
@@ -98,7 +116,7 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     leading.append(None)
                     continue
                 seen.add(key)
-                late = contains(common.value, tokens)
+                late = contains(common.value, _short(tokens).astype(np.int64))
                 leading.append(np.concatenate([tokens[~late], tokens[late]])[: n + (-percent * n) // 100 + 1])
             ends = np.cumsum([0] + [0 if x is None else len(x) for x in leading]).astype(np.int32)
             present = [x for x in leading if x is not None]
