@@ -10,9 +10,9 @@ threshold. The join runs in four steps:
 2. Those leading tokens are sorted with the set sizes. Neighbours with the same
    token and near sizes are connected, and components of these connections are
    neighbourhoods: similar sets are always in the same one.
-3. Neighbourhoods are cut into blocks of bounded size. Signature trees
-   (``signature_tree``) over the blocks rule out pairs by the largest overlap
-   they could have; the rest are compared token by token.
+3. Signature trees (``signature_tree``) over each neighbourhood rule out pairs by
+   the largest overlap they could have. The sets that still have a partner are
+   read again in full, in blocks of bounded size, and compared token by token.
 4. Components of the links found are the groups of near-duplicates.
 
 Equal sets are compared once, whatever their number. No step gathers a token's
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from emporium.llm.arrow_text import shingle_sets
 from emporium.llm.bit_filter import build_bit_filter, contains
 from emporium.llm.graph import connected_components
-from emporium.llm.signature_tree import Level, build_tree, candidate_pairs, raise_levels, similar_pairs
+from emporium.llm.signature_tree import Level, build_tree, candidate_pairs, equal_width, raise_levels, sets_tree, similar_pairs, token_bitmap
 from emporium.sources.tables import materialize
 
 BLOCK_SETS = 256
@@ -123,10 +123,38 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
             values = _signed(np.concatenate(present)) if present else pa.array([], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), values)],
-                ["id", "n_shingles", "set_key", "leading"])
+                 pa.ListArray.from_arrays(pa.array(ends), values),
+                 pa.array([token_bitmap(s).tobytes() for s in sets], pa.binary())],
+                ["id", "n_shingles", "set_key", "leading", "bits"])
 
-    return texts.mapInArrow(sign, "id long, n_shingles long, set_key long, leading array<long>")
+    return texts.mapInArrow(sign, "id long, n_shingles long, set_key long, leading array<long>, bits binary")
+
+
+def _with_partners(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Leave out sets whose bitmaps rule out every other set of their neighbourhood.
+
+    Neighbourhoods of more than TASK_SETS sets are left whole.
+    """
+    def search(run):
+        tree = build_tree([np.frombuffer(r["bits"], np.uint64) for r in run], np.array([r["n"] for r in run]))
+        i, j = candidate_pairs(tree, tree, percent)
+        return pa.RecordBatch.from_pydict({"id": pa.array([run[k]["id"] for k in np.union1d(i, j)], pa.int64())})
+
+    def each_hood(batches):
+        run = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if run and row["hood"] != run[0]["hood"]:
+                    yield search(run)
+                    run = []
+                run.append(row)
+        if run:
+            yield search(run)
+
+    small = members.filter("shares = 1").join(signatures.select("id", "bits"), "id")
+    kept = small.select("hood", "n", "id", "bits").repartition("hood").sortWithinPartitions("hood", "n", "id")
+    left = materialize(kept.mapInArrow(each_hood, "id long"), "partners")
+    return members.join(left, "id").unionByName(members.filter("shares > 1"))
 
 
 def _neighbour_links(signatures: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +203,7 @@ def _blocks(batches) -> Iterator[pa.RecordBatch]:
     hoods, keys, sets, held = [], [], [], 0
 
     def pack(hoods, keys, sets):
-        root = build_tree(sets)[-1]
+        root = sets_tree(sets)[-1]
         return pa.RecordBatch.from_pydict({
             "block": [(task << 32) + made], "first_hood": [hoods[0]], "last_hood": [hoods[-1]],
             "low": [int(root.low[0])], "high": [int(root.high[0])], "slack": [int(root.slack[0])],
@@ -210,7 +238,7 @@ def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
 
     def traverse(pdf):
         pdf = pdf.sort_values(["low", "block"])
-        bits = np.array([np.frombuffer(b, np.uint64) for b in pdf["bits"]])
+        bits = equal_width([np.frombuffer(b, np.uint64) for b in pdf["bits"]])
         tree = raise_levels(Level(bits, *(pdf[c].to_numpy() for c in ("low", "high", "slack"))))
         i, j = candidate_pairs(tree, tree, percent)
         ids = pdf["block"].to_numpy()
@@ -273,7 +301,8 @@ def group_similar_texts(
     # Large neighbourhoods are dealt out to several tasks.
     shares = members.groupBy("hood").agg(F.ceil(F.count("*") / TASK_SETS).alias("shares"))
     members = materialize(
-        members.join(shares, "hood").withColumn("share", F.pmod("set_key", "shares")).drop("shares"), "members")
+        members.join(shares, "hood").withColumn("share", F.pmod("set_key", "shares")), "members")
+    members = materialize(_with_partners(members, signed, percent), "members")
     wanted = texts.sparkSession.sparkContext.broadcast(build_bit_filter(members.select("id")))
 
     def reread(batches):

@@ -12,30 +12,40 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BITMAP_WORDS = 128  # 8192 bits
+MAX_WORDS = 1024  # 65,536 bits
 FANOUT = 8
 
 
 @dataclass
 class Level:
-    bits: np.ndarray  # uint64, nodes x BITMAP_WORDS
+    bits: np.ndarray  # uint64, nodes x words
     low: np.ndarray  # smallest and largest set below each node
     high: np.ndarray
     slack: np.ndarray  # most tokens of one set that share a bit with another of its tokens
 
 
 def token_bitmap(tokens: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_WORDS, np.uint64)
-    np.bitwise_or.at(
-        bits, (tokens >> np.uint64(6)).astype(np.int64) % BITMAP_WORDS, np.uint64(1) << (tokens & np.uint64(63)))
-    return bits
+    """One bit for each token, in a table of at least four times as many bits, up to a limit."""
+    words = min(MAX_WORDS, 1 << max(0, (4 * len(tokens) - 1) // 64).bit_length())
+    bits = np.zeros(64 * words, np.uint8)
+    bits[(tokens & np.uint64(64 * words - 1)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
-def build_tree(sets: list[np.ndarray]) -> list[Level]:
-    """Levels from the sets themselves up to a single root."""
-    bits = np.array([token_bitmap(s) for s in sets])
-    sizes = np.array([len(s) for s in sets])
-    return raise_levels(Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)))
+def equal_width(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Repeat short bitmaps to the length of the longest, which keeps all their tokens' bits set."""
+    words = max(map(len, bitmaps))
+    return np.array([np.tile(b, words // len(b)) for b in bitmaps])
+
+
+def build_tree(bitmaps: list[np.ndarray], sizes: np.ndarray) -> list[Level]:
+    """Levels from the sets themselves, given by bitmap and size, up to a single root."""
+    slack = sizes - np.array([int(np.bitwise_count(b).sum()) for b in bitmaps])
+    return raise_levels(Level(equal_width(bitmaps), sizes, sizes, slack))
+
+
+def sets_tree(sets: list[np.ndarray]) -> list[Level]:
+    return build_tree([token_bitmap(s) for s in sets], np.array([len(s) for s in sets]))
 
 
 def raise_levels(leaves: Level) -> list[Level]:
@@ -53,7 +63,9 @@ def raise_levels(leaves: Level) -> list[Level]:
 def may_link(x: Level, i: np.ndarray, y: Level, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether some set below x[i] and some set below y[j] could be similar enough."""
     # J >= p/100 needs an overlap of p/(100+p) of both sizes together, and sizes within p/100.
-    shared = np.bitwise_count(x.bits[i] & y.bits[j]).sum(1, dtype=np.int64)
+    a, b = x.bits[i], y.bits[j]
+    a, b = (np.tile(v, (1, max(a.shape[1], b.shape[1]) // v.shape[1])) for v in (a, b))
+    shared = np.bitwise_count(a & b).sum(1, dtype=np.int64)
     most = np.minimum(np.minimum(x.high[i], y.high[j]), shared + np.minimum(x.slack[i], y.slack[j]))
     return (
         (most * (100 + percent) >= percent * (x.low[i] + y.low[j]))
@@ -101,8 +113,8 @@ def similar_pairs(
     already connected through links found before are skipped, so the links
     span every group of similar sets without naming all its pairs.
     """
-    x = build_tree(left)
-    y = x if right is None else build_tree(right)
+    x = sets_tree(left)
+    y = x if right is None else sets_tree(right)
     i, j = candidate_pairs(x, y, percent)
     sets = left if right is None else left + right
     j = j if right is None else j + len(left)
