@@ -33,11 +33,14 @@ from pyspark.sql import functions as F
 from emporium.llm.arrow_text import shingle_sets
 from emporium.llm.bit_filter import build_bit_filter, contains
 from emporium.llm.graph import connected_components
-from emporium.llm.signature_tree import Level, build_tree, candidate_pairs, equal_width, raise_levels, sets_tree, similar_pairs, token_bitmap
+from emporium.llm.signature_tree import (
+    Level, build_tree, candidate_pairs, equal_width, raise_levels, sets_tree, sets_with_partners, similar_pairs,
+    token_bitmap,
+)
 from emporium.sources.tables import materialize
 
 BLOCK_SETS = 256
-TASK_SETS = 2048
+TASK_SETS = 8192
 BLOCK_TOKENS = 1 << 18
 CHUNK_TOKENS = 1 << 18
 COUNTED_TOKENS = 1 << 22
@@ -98,7 +101,7 @@ def _repeated_tokens(texts: DataFrame, words: int) -> np.ndarray:
             yield repeats(held)
 
     counts = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return build_bit_filter(materialize(counts.filter("n >= 4").select("token"), "tokens"))
+    return build_bit_filter(materialize(counts.select("token"), "tokens"))
 
 
 def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -137,8 +140,8 @@ def _with_partners(members: DataFrame, signatures: DataFrame, percent: int) -> D
     """
     def search(run):
         tree = build_tree([np.frombuffer(r["bits"], np.uint64) for r in run], np.array([r["n"] for r in run]))
-        i, j = candidate_pairs(tree, tree, percent)
-        return pa.RecordBatch.from_pydict({"id": pa.array([run[k]["id"] for k in np.union1d(i, j)], pa.int64())})
+        kept = sets_with_partners(tree, percent)
+        return pa.RecordBatch.from_pydict({"id": pa.array([run[k]["id"] for k in kept], pa.int64())})
 
     def each_hood(batches):
         run = []

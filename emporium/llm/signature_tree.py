@@ -73,8 +73,8 @@ def may_link(x: Level, i: np.ndarray, y: Level, j: np.ndarray, percent: int) ->
     )
 
 
-def candidate_pairs(x: list[Level], y: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Descend two trees together; return the pairs of sets that no node ruled out."""
+def candidate_pairs(x: list[Level], y: list[Level], percent: int, level: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Descend two trees together; return the pairs of sets, or of nodes of a level, that no node ruled out."""
     depth = max(len(x), len(y)) - 1
     i = j = np.zeros(1, np.int64)
     while True:
@@ -85,8 +85,8 @@ def candidate_pairs(x: list[Level], y: list[Level], percent: int) -> tuple[np.nd
         i, j = i[keep], j[keep]
         if x is y:
             i, j = i[i <= j], j[i <= j]
-        if depth == 0:
-            return (i[i != j], j[i != j]) if x is y else (i, j)
+        if depth <= level:
+            return (i[i != j], j[i != j]) if x is y and level == 0 else (i, j)
         depth -= 1
         i, j = _children(i, j, len(x) - 1 > depth, len(y) - 1 > depth, x, y, depth)
 
@@ -104,6 +104,21 @@ def _children(i, j, x_opens, y_opens, x, y, depth):
     return i, j
 
 
+def sets_with_partners(tree: list[Level], percent: int) -> np.ndarray:
+    """The sets that are in some pair that no node ruled out, without holding all pairs at once."""
+    partnered = np.zeros(len(tree[0].low), bool)
+    if len(tree) > 1:
+        above_i, above_j = candidate_pairs(tree, tree, percent, level=1)
+        for k in range(0, len(above_i), 1024):
+            i, j = _children(above_i[k : k + 1024], above_j[k : k + 1024], True, True, tree, tree, 0)
+            i, j = i[i < j], j[i < j]
+            for m in range(0, len(i), 1024):
+                a, b = i[m : m + 1024], j[m : m + 1024]
+                keep = may_link(tree[0], a, tree[0], b, percent)
+                partnered[a[keep]] = partnered[b[keep]] = True
+    return np.flatnonzero(partnered)
+
+
 def similar_pairs(
     left: list[np.ndarray], right: list[np.ndarray] | None, percent: int,
 ) -> tuple[np.ndarray, np.ndarray]:
