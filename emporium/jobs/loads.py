@@ -175,8 +175,9 @@ def refresh_daily_kpis(
     the fact restricted to orders on those dates; all other stored rows are
     carried over unchanged. The new table is published as a new version.
     """
-    added = L.load_new_order_lines(spark, lines_path, arrivals)
-    touched_orders = added.select(F.col("order_id").alias("id")).distinct()
+    L.load_new_order_lines(spark, lines_path, arrivals)
+    # All arrivals count, not only rows just added: after a stop between the two steps a rerun adds none.
+    touched_orders = arrivals.select(F.col("order_id").alias("id")).distinct()
     touched_dates = (
         orders.join(touched_orders, "id", "left_semi")
         .select(F.col("order_timestamp").cast("date").alias("order_date")).distinct()

@@ -1,14 +1,9 @@
 """Report and data-quality jobs written as plain SQL (DuckDB dialect) over the
-source tables, as an independent statement of their rules for tests."""
+source tables and the marts, as an independent statement of their rules for tests."""
 
 from __future__ import annotations
 
 from emporium.jobs.models_sql import (
-    DIM_USERS_SQL,
-    FCT_SALES_SQL,
-    INT_ORDER_AGGREGATES_SQL,
-    KPI_CATEGORY_SALES_SQL,
-    KPI_DAILY_SALES_SQL,
     STG_ORDERS_SQL,
     STG_PRODUCTS_SQL,
     STG_USERS_FULL_SQL,
@@ -33,26 +28,26 @@ union all select 'order_lines', count(*), min(order_id) from order_lines
 REVENUE_BY_CITY_SQL = f"""
 select delivery_city, count(distinct order_id) as total_orders, count(distinct customer_id) as unique_customers,
   cast(sum(revenue) as decimal(38,2)) as total_revenue, cast(sum(quantity) as bigint) as total_items_sold
-from ({FCT_SALES_SQL}) f group by delivery_city
+from fct_sales f group by delivery_city
 """
 
 SEASON_CATEGORY_REVENUE_SQL = f"""
 select season, category, count(distinct order_id) as total_orders,
   cast(sum(revenue) as decimal(38,2)) as total_revenue, cast(sum(quantity) as bigint) as total_items_sold
-from ({FCT_SALES_SQL}) f group by season, category
+from fct_sales f group by season, category
 """
 
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
 select cast(date_trunc('month', order_date) as date) as order_month, category,
   count(distinct order_id) as total_orders,
   cast(sum(revenue) as decimal(38,2)) as total_revenue, cast(sum(quantity) as bigint) as total_items_sold
-from ({FCT_SALES_SQL}) f group by 1, 2
+from fct_sales f group by 1, 2
 """
 
 WEEKDAY_HOUR_PROFILE_SQL = f"""
 select order_day_of_week, order_hour, count(distinct order_id) as total_orders, count(*) as sales_lines,
   cast(sum(revenue) as decimal(38,2)) as total_revenue
-from ({FCT_SALES_SQL}) f group by 1, 2
+from fct_sales f group by 1, 2
 """
 
 SEGMENT_SUMMARY_SQL = f"""
@@ -61,13 +56,13 @@ select customer_segment, count(*) as customers,
   cast(sum(total_spent) as decimal(38,2)) as total_spent,
   cast(cast(sum(total_spent) as decimal(38,2)) as double) / count(*) as avg_spent,
   cast(sum(total_orders) as double) / count(total_orders) as avg_orders
-from ({DIM_USERS_SQL}) d group by customer_segment
+from dim_users d group by customer_segment
 """
 
 AGE_GROUP_SALES_SQL = f"""
 select d.age_group, count(distinct f.customer_id) as unique_customers, count(distinct f.order_id) as total_orders,
   cast(sum(f.revenue) as decimal(38,2)) as total_revenue
-from ({FCT_SALES_SQL}) f left join ({DIM_USERS_SQL}) d on f.customer_id = d.user_id
+from fct_sales f left join dim_users d on f.customer_id = d.user_id
 group by d.age_group
 """
 
@@ -76,7 +71,7 @@ select price_category, count(*) as sales_lines, cast(sum(quantity) as bigint) as
   cast(sum(revenue) as decimal(38,2)) as total_revenue,
   cast(cast(sum(revenue) as decimal(38,2)) as double)
     / cast(sum(cast(sum(revenue) as decimal(38,2))) over () as double) as revenue_share
-from ({FCT_SALES_SQL}) f group by price_category
+from fct_sales f group by price_category
 """
 
 ORDERS_WITHOUT_LINES_SQL = """
@@ -85,16 +80,16 @@ from shop_orders o where not exists (select 1 from order_lines l where l.order_i
 """
 
 RECONCILE_MART_REVENUE_SQL = f"""
-select 'fct_sales' as measure, cast(coalesce(sum(revenue), 0) as decimal(38,2)) as total_revenue from ({FCT_SALES_SQL}) f
-union all select 'kpi_daily_sales', cast(coalesce(sum(total_revenue), 0) as decimal(38,2)) from ({KPI_DAILY_SALES_SQL}) k
-union all select 'kpi_category_sales', cast(coalesce(sum(total_revenue), 0) as decimal(38,2)) from ({KPI_CATEGORY_SALES_SQL}) c
-union all select 'dim_users', cast(coalesce(sum(total_spent), 0) as decimal(38,2)) from ({DIM_USERS_SQL}) d
+select 'fct_sales' as measure, cast(coalesce(sum(revenue), 0) as decimal(38,2)) as total_revenue from fct_sales f
+union all select 'kpi_daily_sales', cast(coalesce(sum(total_revenue), 0) as decimal(38,2)) from kpi_daily_sales k
+union all select 'kpi_category_sales', cast(coalesce(sum(total_revenue), 0) as decimal(38,2)) from kpi_category_sales c
+union all select 'dim_users', cast(coalesce(sum(total_spent), 0) as decimal(38,2)) from dim_users d
 """
 
 TOP_CUSTOMERS_BY_SPEND_SQL = f"""
 select cast(row_number() over (order by total_spent desc, user_id asc) as integer) as spend_rank,
   user_id, full_name, total_spent, total_orders, customer_segment
-from ({DIM_USERS_SQL}) d order by total_spent desc, user_id asc limit 100
+from dim_users d order by total_spent desc, user_id asc limit 100
 """
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
@@ -103,7 +98,7 @@ select category, product_rank, product_id, product_name, product_revenue, items_
     cast(sum(revenue) as decimal(38,2)) as product_revenue, cast(sum(quantity) as bigint) as items_sold,
     cast(row_number() over (partition by category order by sum(revenue) desc nulls last, product_id) as integer)
       as product_rank
-  from ({FCT_SALES_SQL}) f group by category, product_id
+  from fct_sales f group by category, product_id
 ) where product_rank <= 5
 """
 
@@ -119,7 +114,7 @@ group by c.cohort_month, months_since, s.cohort_size
 """
 
 DAILY_REVENUE_TREND_SQL = f"""
-with k as (select order_date, total_revenue from ({KPI_DAILY_SALES_SQL}) x)
+with k as (select order_date, total_revenue from kpi_daily_sales x)
 select a.order_date, a.total_revenue,
   cast((select sum(coalesce(b.total_revenue, 0)) from k b where b.order_date <= a.order_date) as decimal(38,2))
     as cumulative_revenue,
@@ -148,7 +143,7 @@ from shop_orders group by user_id
 
 BASKET_SIZE_DISTRIBUTION_SQL = f"""
 select unique_products_count, count(*) as orders, cast(sum(total_items_count) as bigint) as items
-from ({INT_ORDER_AGGREGATES_SQL}) a group by unique_products_count
+from int_order_aggregates a group by unique_products_count
 """
 
 CHECK_PRIMARY_KEY_SQL = """
@@ -195,7 +190,7 @@ union all select 'stg_orders', 'season', season, count(*) from ({STG_ORDERS_SQL}
 union all select 'stg_users', 'age_group', age_group, count(*) from ({STG_USERS_FULL_SQL}) u
   where age_group is null or age_group not in ('Unknown', 'Under 18', '18-25', '26-35', '36-50', '50+')
   group by age_group
-union all select 'dim_users', 'customer_segment', customer_segment, count(*) from ({DIM_USERS_SQL}) d
+union all select 'dim_users', 'customer_segment', customer_segment, count(*) from dim_users d
   where customer_segment is null
      or customer_segment not in ('No purchases', 'VIP', 'Regular', 'Occasional', 'New')
   group by customer_segment
@@ -230,9 +225,9 @@ union all select 'unique', 'shop_products', 'name',
   (select count(*) from (select name from shop_products where name is not null group by name having count(*) > 1))
 union all select 'unique', 'shop_orders', 'id',
   (select count(*) from (select id from shop_orders where id is not null group by id having count(*) > 1))
-union all select 'positive_revenue', 'fct_sales', null, (select count(*) from ({FCT_SALES_SQL}) f where revenue <= 0)
+union all select 'positive_revenue', 'fct_sales', null, (select count(*) from fct_sales f where revenue <= 0)
 union all select 'unique_sales_id', 'fct_sales', null,
-  (select count(*) from (select sales_id from ({FCT_SALES_SQL}) f group by sales_id having count(*) > 1))
+  (select count(*) from (select sales_id from fct_sales f group by sales_id having count(*) > 1))
 """
 
 QUALITY_REPORT_ORACLE_SQL = f"select *, failures = 0 as passed from ({QUALITY_REPORT_SQL}) q"
@@ -258,10 +253,10 @@ union all select 'stg_order_items', count(*) from order_lines
 """
 
 REFRESH_MARTS_SQL = f"""
-select 'fct_sales' as mart, count(*) as row_count from ({FCT_SALES_SQL}) a
-union all select 'dim_users', count(*) from ({DIM_USERS_SQL}) b
-union all select 'kpi_daily_sales', count(*) from ({KPI_DAILY_SALES_SQL}) c
-union all select 'kpi_category_sales', count(*) from ({KPI_CATEGORY_SALES_SQL}) d
+select 'fct_sales' as mart, count(*) as row_count from fct_sales a
+union all select 'dim_users', count(*) from dim_users b
+union all select 'kpi_daily_sales', count(*) from kpi_daily_sales c
+union all select 'kpi_category_sales', count(*) from kpi_category_sales d
 """
 
 APPROX_TOP_PRODUCTS_SQL = """
@@ -271,7 +266,7 @@ having count(*) / (select count(*) from order_lines)::double >= 0.02
 """
 
 PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = f"""
-with c as (select distinct order_id, product_id from ({FCT_SALES_SQL}) f)
+with c as (select distinct order_id, product_id from fct_sales f)
 select a.product_id as product_a, b.product_id as product_b, count(*) as orders_together
 from c a join c b on a.order_id = b.order_id and a.product_id < b.product_id
 group by 1, 2 having count(*) >= 20

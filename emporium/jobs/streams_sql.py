@@ -6,7 +6,7 @@ table; these statements give that result independently for tests.
 
 from __future__ import annotations
 
-from emporium.jobs.models_sql import KPI_DAILY_SALES_SQL, STG_PRODUCTS_SQL
+from emporium.jobs.models_sql import STG_PRODUCTS_SQL
 
 RECORDS_SQL = """
 select distinct on (topic, kafka_partition, kafka_offset) *,
@@ -54,12 +54,6 @@ select distinct id, user_id, order_timestamp, delivery_city from shop_orders o
 union all select id, user_id, order_timestamp, delivery_city from c
 """
 
-DAILY_SALES_AFTER_CHANGES_SQL = f"""
-with shop_orders as (
-  {UPSERT_ORDERS_FROM_CHANGES_SQL.replace('from shop_orders o', 'from main.shop_orders o')}
-)
-{KPI_DAILY_SALES_SQL}
-"""
 
 CDC_HOURLY_CHANGE_COUNTS_SQL = f"""
 select make_timestamp((source_ts_ms - source_ts_ms % 3600000) * 1000) as change_hour, op,

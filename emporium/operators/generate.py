@@ -41,7 +41,6 @@ SURNAMES = (
 MAIL_DOMAINS = ("example.com", "example.org", "example.net")
 
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
-_YEAR_DAYS = 365
 
 
 def draw(seed: int, field: str, row: Column, modulus) -> Column:
@@ -75,14 +74,16 @@ def generate_users(spark, n: int, seed: int, as_of: dt.date, first_id: int = 1)
     # Surnames take the feminine ending for feminine first names (those ending in -а or -я).
     feminine = first_cyr.endswith("а") | first_cyr.endswith("я")
     surname = F.when(feminine, F.concat(last_cyr, F.lit("а"))).otherwise(last_cyr)
-    days_back = 14 * _YEAR_DAYS + draw(seed, "birth", row, 56 * _YEAR_DAYS + 1)
+    youngest, oldest = (F.add_months(F.lit(as_of), -12 * years) for years in (14, 70))
+    span = spark.range(1).select(F.datediff(youngest, oldest)).first()[0]
+    days_back = draw(seed, "birth", row, span + 1)
     return rows.select(
         row.alias("id"),
         first_cyr.alias("name"),
         surname.alias("surname"),
         F.concat(first_lat, F.lit("."), last_lat, row.cast("string"), F.lit("@"),
                  _pick(MAIL_DOMAINS, seed, "domain", row)).alias("email"),
-        F.date_sub(F.lit(as_of), days_back.cast("int")).alias("birthdate"),
+        F.date_sub(youngest, days_back.cast("int")).alias("birthdate"),
     )
 
 

@@ -119,7 +119,7 @@ def fct_sales(
     )
     joined = lines.join(orders, "order_id").join(
         order_aggs.select("order_id", "order_total", "unique_products_count", "total_items_count"),
-        "order_id",
+        "order_id", "left",  # every line's order has aggregates; a left join can be dropped when they are not used
     )
     q = F.col("cleaned_quantity")
     return joined.select(

@@ -99,9 +99,9 @@ def build_email_index(users: DataFrame, index_root: str, buckets: int = 256) ->
     (
         users.select("email").where(F.col("email").isNotNull()).distinct()
         .withColumn("bucket", email_bucket(buckets=buckets))
-        .write.partitionBy("bucket").parquet(f"{index_root}/emails")
+        .write.mode("overwrite").partitionBy("bucket").parquet(f"{index_root}/emails")
     )
-    users.agg(F.max("id").alias("top_id")).write.parquet(f"{index_root}/top")
+    users.agg(F.max("id").alias("top_id")).write.mode("overwrite").parquet(f"{index_root}/top")
 
 
 def load_signups_epoch(

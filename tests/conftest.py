@@ -1,13 +1,9 @@
-import datetime as dt
 import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
 
-from emporium.sources import schemas
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,18 +32,3 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="emporium-case-")
-
-
-def frame(spark, name, rows):
-    return spark.createDataFrame(rows, schemas.SCHEMAS[name])
-
-
-def write_sources(spark, folder, tables):
-    """Write {name: rows} as ``<folder>/<name>.parquet`` tables."""
-    for name, rows in tables.items():
-        frame(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
-
-D = Decimal
-T = dt.datetime

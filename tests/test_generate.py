@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import frame
+from shop_tables import frame
 from emporium.operators import generate as G
 from emporium.operators import quality as Q
 
@@ -39,5 +39,10 @@ def test_users_are_repeatable_and_pass_the_source_checks(spark):
     assert len({r[3] for r in rows}) == 300
     assert Q.check_unique(a, "email").count() == 0
     for r in rows:
-        assert dt.date(as_of.year - 71, 1, 1) <= r[4] <= dt.date(as_of.year - 13, 12, 31)
         assert r[1] and r[2]
+
+
+def test_users_are_14_to_70_years_old(spark):
+    as_of = dt.date(2026, 3, 18)
+    low, high = G.generate_users(spark, 200_000, 5, as_of).selectExpr("min(birthdate)", "max(birthdate)").first()
+    assert (low, high) == (dt.date(1956, 3, 18), dt.date(2012, 3, 18))

@@ -4,7 +4,7 @@ from decimal import Decimal as D
 import pytest
 
 import golden
-from conftest import write_sources
+from shop_tables import write_sources
 from emporium.jobs import models as J
 from emporium.jobs import reports as R
 from emporium.plans import marts

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import frame
+from shop_tables import frame
 from emporium.operators import loading as L
 from emporium.operators.keys import assign_dense_ids
 
@@ -64,7 +64,7 @@ def test_dense_ids_follow_order_without_gaps(spark):
 
 def test_incremental_daily_kpis_equal_a_rebuild(spark, scratch):
     import golden
-    from conftest import write_sources
+    from shop_tables import write_sources
     from emporium.jobs import loads as LD
     from emporium.jobs import models as M
     from emporium.plans import marts

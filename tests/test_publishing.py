@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 
 import golden
-from conftest import frame, write_sources
+from shop_tables import frame, write_sources
 from emporium.jobs import loads as LD
 from emporium.jobs import models as M
 from emporium.plans import staging_views as V

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from conftest import frame
+from shop_tables import frame
 from emporium.operators import quality as Q
 
 

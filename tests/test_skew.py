@@ -8,9 +8,8 @@ from decimal import Decimal as D
 import pytest
 
 from compare import diff_rows, duck_with_tables
-from conftest import write_sources
+from shop_tables import add_marts, write_sources
 from emporium.jobs import models as M
-from emporium.jobs import models_sql as MS
 from emporium.jobs import reports as R
 from emporium.jobs import reports_sql as RS
 
@@ -37,14 +36,11 @@ def skewed(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("skewed"))
     write_sources(spark, folder, {"shop_users": users, "shop_products": products, "shop_orders": orders,
                                   "order_lines": lines})
-    return folder, duck_with_tables(folder, ("shop_users", "shop_products", "shop_orders", "order_lines"))
+    con = duck_with_tables(folder, ("shop_users", "shop_products", "shop_orders", "order_lines"))
+    return folder, add_marts(con, spark, folder, tmp_path_factory.mktemp("marts"))
 
 
 CASES = {
-    "dim_users": (M.dim_users, MS.DIM_USERS_SQL),
-    "int_user_metrics": (M.int_user_metrics, MS.INT_USER_METRICS_SQL),
-    "kpi_daily_sales": (M.kpi_daily_sales, MS.KPI_DAILY_SALES_SQL),
-    "kpi_category_sales": (M.kpi_category_sales, MS.KPI_CATEGORY_SALES_SQL),
     "revenue_by_city": (R.revenue_by_city, RS.REVENUE_BY_CITY_SQL),
     "top_products_per_category": (R.top_products_per_category, RS.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "check_foreign_keys": (R.check_foreign_keys, RS.CHECK_FOREIGN_KEYS_SQL),

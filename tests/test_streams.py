@@ -6,7 +6,7 @@ import json
 from decimal import Decimal as D
 
 
-from conftest import frame
+from shop_tables import frame
 from emporium.operators import loading as L
 from emporium.plans import staging
 from emporium.streaming import arrivals as A
