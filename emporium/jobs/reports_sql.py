@@ -243,7 +243,7 @@ union all select 'order_lines', count(*) from order_lines
 
 LAND_CO_LOCATED_SQL = LAND_RAW_BATCH_SQL
 
-WRITE_FACT_CLUSTERED_SQL = FCT_SALES_SQL
+WRITE_FACT_CLUSTERED_SQL = "select * from fct_sales"
 
 PUBLISH_STAGING_VIEWS_SQL = f"""
 select 'stg_users' as view_name, count(*) as row_count from ({STG_USERS_FULL_SQL}) a
