@@ -82,9 +82,10 @@ def _short(tokens: np.ndarray) -> np.ndarray:
 def _repeated_tokens(texts: DataFrame, words: int) -> np.ndarray:
     """Bit table of the tokens, by their upper half, that repeat often across different texts."""
     def repeats(held):
-        tokens, n = np.unique(np.concatenate(held), return_counts=True)
-        more = n > 1
-        return pa.RecordBatch.from_arrays([pa.array(tokens[more].astype(np.int64)), pa.array(n[more])], ["token", "n"])
+        tokens = np.concatenate(held)
+        tokens.sort()
+        again = np.unique(tokens[1:][tokens[1:] == tokens[:-1]])
+        return pa.RecordBatch.from_arrays([pa.array(again.astype(np.int64))], ["token"])
 
     def count(batches):
         seen, held, size = set(), [], 0
@@ -100,8 +101,7 @@ def _repeated_tokens(texts: DataFrame, words: int) -> np.ndarray:
         if held:
             yield repeats(held)
 
-    counts = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return build_bit_filter(materialize(counts.select("token"), "tokens"))
+    return build_bit_filter(materialize(texts.mapInArrow(count, "token long").distinct(), "tokens"))
 
 
 def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
