@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.jobs.models import models
+from emporium.operators import constraints as K
 from emporium.operators import generate as G
 from emporium.operators import loading as L
 from emporium.operators import quality as Q
@@ -212,6 +214,39 @@ def generate_users(
     return L.insert_if_absent(users, fresh, ["email"], "id").select("id", "name", "surname", "email", "birthdate")
 
 
+def generate_products(spark: SparkSession, source_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """New synthetic products continuing the stored catalogue, or a seed catalogue for an empty one."""
+    return G.generate_products(scan_source(spark, source_dir, "shop_products"), n, seed)
+
+
+def enforce_source_constraints(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Split the source tables by their constraints and list the rejected rows.
+
+    Writes accepted rows to ``<base>/accepted/<table>`` and rejected ones, in
+    full and with the reason, to ``<base>/quarantine/<table>``.
+    """
+    base = base or fresh_dir(spark, "constraints")
+    accepted, listed = {}, []
+
+    def split(name: str, key: list[str], fault, parents=None, nulls_repeat=True, ids=("id",)) -> None:
+        kept, rejected = K.split_by_constraints(
+            scan_source(spark, source_dir, name), key, fault,
+            {column: accepted[parent] for column, parent in (parents or {}).items()}, nulls_repeat)
+        sinks.write_raw(kept, f"{base}/accepted/{name}")
+        sinks.write_raw(rejected, f"{base}/quarantine/{name}")
+        accepted[name] = kept
+        second = F.col(ids[1]) if len(ids) > 1 else F.lit(None).cast("long")
+        listed.append(spark.read.schema(rejected.schema).parquet(f"{base}/quarantine/{name}").select(
+            F.lit(name).alias("table_name"), F.col(ids[0]).alias("id_1"), second.alias("id_2"), "reason"))
+
+    split("shop_users", ["email"], K.row_fault(("name", "surname", "email")), nulls_repeat=False)
+    split("shop_products", ["name"], K.row_fault(("name", "category"), "price"), nulls_repeat=False)
+    split("shop_orders", ["id"], K.row_fault(("delivery_city",)), {"user_id": "shop_users"})
+    split("order_lines", ["order_id", "product_id"], K.row_fault(amount="quantity"),
+          {"order_id": "shop_orders", "product_id": "shop_products"}, ids=("order_id", "product_id"))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def generate_orders(
     spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42,
     as_of: dt.datetime = dt.datetime(2027, 1, 1),

@@ -82,7 +82,8 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_mart_revenue(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
     m = models(spark, source_dir, as_of, now)
-    sales = materialize(m.fct_sales(now))
+    sales = materialize(m.fct_sales(now).select(
+        "order_date", "customer_id", "order_id", "product_id", "category", "quantity", "revenue"))
     return R.reconcile_mart_revenue(
         sales, marts.kpi_daily_sales(sales), marts.kpi_category_sales(sales), m.dim_users()
     )

@@ -15,7 +15,7 @@ from emporium.plans import marts, staging
 from emporium.sources import sinks
 from emporium.sources.tables import Sources, fresh_dir, materialize, scan_source, table_path
 from emporium.streaming import arrivals as A
-from emporium.streaming import cdc
+from emporium.streaming import cdc, history
 
 CDC_DATABASE = "emporium_cdc"
 
@@ -69,6 +69,11 @@ def daily_sales_after_changes(spark: SparkSession, source_dir: str, work: str |
     return marts.kpi_daily_sales(marts.build_models(src, REPORT_DATE, now).fct_sales(now))
 
 
+def order_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order with the time span it was valid."""
+    return history.order_versions(history.order_changes(scan_source(spark, source_dir, "order_changes")))
+
+
 def cdc_hourly_change_counts(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     work = work or fresh_dir(spark, "cdc-hourly")
     records = cdc.cdc_read(spark, table_path(source_dir, "order_changes"))

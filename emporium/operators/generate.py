@@ -38,6 +38,12 @@ SURNAMES = (
     ("Новиков", "novikov"), ("Фёдоров", "fedorov"), ("Морозов", "morozov"), ("Волков", "volkov"),
     ("Алексеев", "alekseev"), ("Лебедев", "lebedev"), ("Семёнов", "semenov"), ("Егоров", "egorov"),
 )
+# Category labels of generated products, each with the word its product names start with.
+PRODUCT_KINDS = (
+    ("Электроника", "Наушники"), ("Книги", "Роман"), ("Одежда", "Свитер"), ("Обувь", "Кроссовки"),
+    ("Игрушки", "Конструктор"), ("Спорт", "Гантели"), ("Красота", "Крем"), ("Продукты", "Чай"),
+    ("Мебель", "Стул"), ("Посуда", "Чашка"), ("Сад", "Лейка"), ("Канцелярия", "Блокнот"),
+)
 MAIL_DOMAINS = ("example.com", "example.org", "example.net")
 
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
@@ -87,6 +93,26 @@ def generate_users(spark, n: int, seed: int, as_of: dt.date, first_id: int = 1)
     )
 
 
+def generate_products(stored: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` products that continue the ids of the ``stored`` ones, none with a stored name.
+
+    A name ends in a model number above those that stored names end in. The
+    kinds take turns, so twelve products cover all categories.
+    """
+    number = F.regexp_extract("name", r"№(\d{1,17})$", 1).try_cast("long")
+    last_id, last_number = stored.agg(F.max("id"), F.max(number)).first()
+    row = F.col("id")
+    kinds = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(w).alias("word")) for c, w in PRODUCT_KINDS])
+    turn = F.pmod(row + F.xxhash64(F.lit(seed), F.lit("kind")) % len(PRODUCT_KINDS), F.lit(len(PRODUCT_KINDS)))
+    return stored.sparkSession.range(1, n + 1).withColumn("_kind", F.get(kinds, turn.cast("int"))).select(
+        (row + (last_id or 0)).alias("id"),
+        F.concat("_kind.word", F.lit(" №"), (row + (last_number or 0)).cast("string")).alias("name"),
+        "_kind.category",
+        ((draw(seed, "price", row, 2_000_000) + 1) / 100).cast("decimal(18,2)").alias("price"),
+        F.concat("_kind.word", F.lit(" из раздела «"), "_kind.category", F.lit("»")).alias("description"),
+    )
+
+
 def generate_orders(users: DataFrame, n: int, seed: int, as_of: dt.datetime) -> DataFrame:
     """``n`` orders with ids 1..n, a uniformly drawn existing customer, a time in the
     week up to ``as_of`` (inclusive) and a city from :data:`CITIES`."""
