@@ -60,6 +60,7 @@ def source_targets(
 def mix_sources(
     texts: DataFrame, weights: DataFrame | None = None, key_col: str = "doc_id", text_col: str = "text",
     source_col: str = "source", max_repeats: int = MAX_REPEATS, seed: int = 17,
+    draw_cols: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """How much of each text a mix of the sources takes.
 
@@ -67,13 +68,15 @@ def mix_sources(
     repeats included, so it can exceed ``size``, at most ``max_repeats`` times.
     The words taken from a source add up to its target, rounded. Texts without words count 0 and
     are taken 0 times. NULL is a source of its own. Without ``weights``
-    (source, weight), ``cycling_weights`` are used. Keys must be unique.
+    (source, weight), ``cycling_weights`` are used. Keys must be unique. The
+    random order depends on ``draw_cols``, by default the key.
     """
     sized = texts.select(
-        F.col(key_col).alias("key"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+        F.col(key_col).alias("key"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(F.lit(seed), *(draw_cols or (key_col,))).alias("draw"))
     # Range slices split large sources over tasks; storing them fixes their limits.
     slices = materialize(
-        sized.withColumn("draw", F.xxhash64(F.lit(seed), "key")).repartitionByRange("source", "draw", "key")
+        sized.repartitionByRange("source", "draw", "key")
         .withColumn("slice", F.spark_partition_id()), "slices")
     sizes = slices.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
