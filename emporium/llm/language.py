@@ -120,14 +120,15 @@ def sample_languages(
     labelled: DataFrame, text_col: str, lang_col: str,
     sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS,
 ) -> dict[str, bytes]:
-    """For each language, ``sample_chars`` characters from each of at most ``sample_texts`` texts."""
-    draw = F.xxhash64(text_col)
-    spare = F.greatest(F.length(text_col) - sample_chars, F.lit(0)) + 1
+    """For each language, ``sample_chars`` characters from each of at most ``sample_texts`` different texts."""
     texts = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).alias("lang"), draw.alias("draw"),
-        F.col(text_col).substr((F.pmod(draw, spare) + 1).cast("int"), F.lit(sample_chars)).alias("text"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    rows = texts.withColumn("nth", nth).filter(F.col("nth") <= sample_texts).select("lang", "nth", "text").collect()
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("draw"), F.col(text_col).alias("text"))
+    # Copies of a text share its hash, so they are reduced to one before the draw, without moving any text.
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = texts.select("lang", "draw").distinct().withColumn("nth", nth).filter(F.col("nth") <= sample_texts)
+    spare = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
+    excerpt = F.col("text").substr((F.pmod("draw", spare) + 1).cast("int"), F.lit(sample_chars))
+    rows = texts.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "nth").agg(F.min(excerpt).alias("text")).collect()
     samples: dict[str, bytes] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.nth)):
         folded = _FOLDED[np.frombuffer(f"{row.text}\n".encode(), np.uint8)].tobytes()

@@ -1,5 +1,6 @@
 """Text operators on small made-up rows, against plain Python or exact round trips."""
 
+import itertools
 import os
 import random
 
@@ -7,7 +8,7 @@ import pytest
 
 from emporium.llm.bpe import decode_ids, encode_text, load_ranks, token_characters
 from emporium.llm.chat import format_conversations, read_conversations
-from emporium.llm.language import identify_languages
+from emporium.llm.language import identify_languages, sample_languages
 from emporium.llm.mixing import mix_sources
 from emporium.llm.shingle_join import group_similar_texts
 from emporium.llm.toxicity import score_toxicity, train_toxicity
@@ -102,3 +103,11 @@ def test_classifiers_on_odd_rows_and_held_out_texts(spark):
     assert identify_languages(rest, train).filter("lang_pred != lang").count() == 0
     assert [r.lang_pred for r in identify_languages(odd, train).orderBy("doc_id").collect()][:3] == ["und"] * 3
     assert identify_languages(odd, train.limit(0)).filter("lang_pred = 'und'").count() == len(ODD_TEXTS)
+
+
+def test_language_samples_hold_different_texts(spark):
+    words = ["".join(pair) for pair in itertools.product("abcdefg", repeat=2)][:40]
+    texts = spark.createDataFrame([(w, "aa") for w in words for _ in range(30)] + [("zz", "bb")], "text string, lang string")
+    for wanted in (10, 64):
+        drawn = sample_languages(texts, "text", "lang", sample_texts=wanted)["aa"].decode().split()
+        assert len(drawn) == len(set(drawn)) == min(wanted, 40)
