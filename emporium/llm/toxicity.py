@@ -1,7 +1,8 @@
 """Toxicity scoring by weak supervision.
 
 Many weak voters each look for one thing: a word stem out of a lexicon, or a
-pattern such as shouting. A generative label model estimates from their votes
+pattern such as shouting. In scripts without spaces between words, and for
+symbols such as emoji, short runs of characters at any position serve as stems. A generative label model estimates from their votes
 alone how often each one fires on toxic and on clean texts, and which of them
 repeat each other. Its posterior labels train a linear classifier over the same
 votes, and that classifier scores texts.
@@ -13,20 +14,23 @@ texts than chance allows. Only a bounded sample of labelled texts is read.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import text_slices
+from emporium.llm.arrow_text import byte_range_hashes, text_slices
 from emporium.sources.tables import materialize
 
 SAMPLE_PER_CLASS = 10_000
 MAX_LEXICON = 256
 STEM_BYTES = (4, 5, 6, 8)
+UNSPACED_CHARS = (1, 2, 3, 4, 6)
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[65:91] = _IS_LETTER[97:123] = _IS_LETTER[128:] = True
@@ -35,6 +39,13 @@ _LOWER[65:91] += 32
 _IS_UPPER = np.zeros(256, bool)
 _IS_UPPER[65:91] = True
 
+_GAP, _LETTER, _UNSPACED = 0, 1, 2
+# Thai and Lao, Burmese, Khmer, Tai and Balinese scripts, kana, Chinese characters, and their extensions.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+    (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF),
+    (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF))
+
 PATTERNS = ("mostly capitals", "many exclamation marks", "words masked with stars")
 
 
@@ -43,14 +54,69 @@ def _sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return running[offsets[1:]] - running[offsets[:-1]]
 
 
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """For each code point beyond ASCII: gap between words, letter, or character of a script without spaces."""
+    category = np.array([unicodedata.category(chr(code))[0] for code in range(0x40000)])
+    kinds = np.full(len(category), _GAP, np.uint8)
+    kinds[np.isin(category, ["L", "M"])] = _LETTER
+    kinds[[0x200C, 0x200D]] = _LETTER  # joiners within words
+    kinds[0xFE00:0xFE10] = _GAP  # they only choose how the symbol before them looks
+    for first, last in _UNSPACED_BLOCKS:
+        kinds[first : last + 1][~np.isin(category[first : last + 1], ["P", "Z", "C"])] = _UNSPACED
+    kinds[category == "S"] = _UNSPACED
+    return kinds
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte belongs to."""
+    kinds = np.where(_IS_LETTER[data], _LETTER, _GAP).astype(np.uint8)
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        size = _character_sizes(data[lead])
+        code = data[lead].astype(np.int32) & (0x7F >> size)
+        for k in range(1, 4):
+            at = lead[size > k]
+            code[size > k] = code[size > k] << 6 | data[np.minimum(at + k, len(data) - 1)] & 0x3F
+        table = _character_kinds()
+        found = np.where(code < len(table), table[np.minimum(code, len(table) - 1)], _GAP)
+        for k in range(4):
+            within = (size > k) & (lead + k < len(data))
+            kinds[lead[within] + k] = found[within]
+    return kinds
+
+
+def _character_sizes(lead: np.ndarray) -> np.ndarray:
+    """Bytes of the UTF-8 characters that begin with the given bytes."""
+    return 1 + (lead >= 0xC0).astype(np.int32) + (lead >= 0xE0) + (lead >= 0xF0)
+
+
+def _unspaced_stems(low: np.ndarray, offsets: np.ndarray, unspaced: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (text, stem) arrays: every run of UNSPACED_CHARS characters in scripts without spaces."""
+    begin = np.flatnonzero(unspaced & ((low & 0xC0) != 0x80))
+    if not len(begin):
+        return
+    end = np.minimum(begin + _character_sizes(low[begin]), len(low))
+    text = np.searchsorted(offsets, begin, "right") - 1
+    run = np.concatenate([[0], np.cumsum((begin[1:] != end[:-1]) | (text[1:] != text[:-1]))])
+    for n in UNSPACED_CHARS:
+        whole = np.flatnonzero(run[n - 1 :] == run[: max(len(run) - n + 1, 0)])
+        yield text[whole], byte_range_hashes(low, begin[whole], end[whole + n - 1])
+
+
 def _stems(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (text, stem) arrays: the first bytes of each word, lower-cased, with their number."""
+    """Yield (text, stem) arrays: the first bytes of each word, lower-cased, with their number.
+
+    Scripts without spaces between words give stems at every character.
+    """
     if not len(data):
         return
     low = _LOWER[data]
     accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
     low[accented] += 32  # capital letters with accents, as A-Z above
-    letter = _IS_LETTER[data]
+    kinds = _kinds(data)
+    yield from _unspaced_stems(low, offsets, kinds == _UNSPACED)
+    letter = kinds == _LETTER
     begins = letter.copy()
     begins[1:] &= ~letter[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]

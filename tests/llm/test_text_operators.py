@@ -111,3 +111,25 @@ def test_language_samples_hold_different_texts(spark):
     for wanted in (10, 64):
         drawn = sample_languages(texts, "text", "lang", sample_texts=wanted)["aa"].decode().split()
         assert len(drawn) == len(set(drawn)) == min(wanted, 40)
+
+
+def test_insults_are_found_beside_any_punctuation_and_without_spaces(spark):
+    rng = random.Random(4)
+    # Made-up insults among made-up words.
+    latin = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50)]
+    signs = [chr(0x4E00 + i) for i in range(300)]
+    rows = []
+    for i in range(800):
+        toxic = int(i % 4 == 0)
+        if i % 8 < 4:
+            text = " ".join(rng.choices(latin, k=20) + ["wretchling"] * toxic)
+        else:
+            text = "".join(rng.choices(signs, k=20) + ["龍龜"] * toxic + rng.choices(signs, k=20))
+        rows.append((i, text, toxic))
+    train = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(train, train.select("doc_id", "toxic"))
+    clean = " ".join(latin[:9])
+    insults = [f"{clean} {before}wretchling{after}" for before, after in ("¡!", "“”", "«»", "  ", "—…", "😀😀", "、。")]
+    insults += ["".join(signs[:30]) + "龍龜" + "".join(signs[30:40]), "abc龍龜"]
+    texts = spark.createDataFrame([(t, 1) for t in insults] + [(clean, 0), ("".join(signs[:40]), 0)], "text string, toxic int")
+    assert [r.text for r in score_toxicity(texts, model).filter("(score >= 0.5) != (toxic = 1)").collect()] == []
