@@ -1,7 +1,8 @@
 """URL filtering by path templates learned per host.
 
 The paths of each host form a tree of segments. Segments that vary (numbers,
-long or mixed names, and positions with many different values) become wildcards.
+long or mixed names, and the rarer values of positions with many different ones)
+become wildcards.
 A template's labelled URLs give its purity, the share that is unwanted.
 A branch whose purity does not differ significantly from its parent's is merged
 with it, and every estimate is smoothed towards the level above, up to the whole
@@ -10,8 +11,6 @@ table. URLs of templates that are more likely unwanted than not are rejected.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +64,29 @@ def _estimate(bad: Column, known: Column, above: Column) -> Column:
 
 
 def _widen(tree: DataFrame, level: int) -> DataFrame:
-    """Make a wildcard of segment ``level`` below parents where it takes many different values."""
+    """Make a wildcard of segment ``level`` below parents where it takes many different values.
+
+    Values with enough labelled URLs stay branches of their own if they hold a
+    large share of their parent's, or if their purity differs from their siblings'.
+    """
     parent, name = ["host", *[f"s{k}" for k in range(level)]], f"s{level}"
-    wide = tree.groupBy(*parent).agg(F.countDistinct(name).alias("_values")).filter(F.col("_values") > MAX_BRANCHES)
-    value = F.when(F.col("_values").isNotNull() & (F.col(name) != ""), "{any}").otherwise(F.col(name))
-    return tree.join(wide, parent, "left").withColumn(name, value).drop("_values")
+    values = tree.groupBy(*parent, name).agg(
+        F.sum("bad").cast("double").alias("_bad"), F.sum("known").cast("double").alias("_known"))
+    wide = values.groupBy(*parent).agg(
+        F.count("*").alias("_values"), F.sum("_bad").alias("_all_bad"), F.sum("_known").alias("_all"),
+    ).filter(F.col("_values") > MAX_BRANCHES)
+    bad, known, all_bad, total = (F.col(c) for c in ("_bad", "_known", "_all_bad", "_all"))
+    frequent = known * MAX_BRANCHES >= total
+    # Difference of two shares against its standard error, both times known * (total - known).
+    # The more values, the larger the differences that chance brings forth.
+    off = F.abs(bad * (total - known) - (all_bad - bad) * known)
+    error = F.sqrt(all_bad * (total - all_bad) * known * (total - known) / F.greatest(total, F.lit(1.0)))
+    different = off > error * F.sqrt(SIGNIFICANT**2 + 2 * F.log("_values"))
+    own = values.join(wide, parent).filter((known >= SMOOTHING) & (frequent | different)).select(
+        *parent, name, F.lit(True).alias("_own"))
+    merged = F.col("_values").isNotNull() & F.col("_own").isNull() & (F.col(name) != "")
+    return tree.join(wide.select(*parent, "_values"), parent, "left").join(own, [*parent, name], "left").withColumn(
+        name, F.when(merged, "{any}").otherwise(F.col(name))).drop("_values", "_own")
 
 
 def filter_urls(urls: DataFrame, host_col: str = "host", path_col: str = "path", unwanted_col: str = "unwanted") -> DataFrame:
@@ -89,11 +106,12 @@ def filter_urls(urls: DataFrame, host_col: str = "host", path_col: str = "path",
     tree = split.groupBy(F.col("_host").alias("host"), *raw).agg(
         F.count_if(label).alias("bad"), F.count(label).alias("known"))
     tree = tree.withColumns({f"s{k}": F.col(name) for k, name in enumerate(raw)})
-    tree = materialize(reduce(_widen, range(DEPTH), tree), "templates")
+    tree = materialize(tree, "paths")
+    for level in range(DEPTH):
+        tree = materialize(_widen(tree, level), "templates")
     total = tree.agg(F.sum("bad"), F.sum("known")).first()
     score = F.lit((total[0] or 0) / total[1] if total[1] else 0.0)
     for level in range(DEPTH + 1):
-        # A node has at most MAX_BRANCHES children, which bounds the templates of a host.
         node = Window.partitionBy("host", *[f"s{k}" for k in range(level)])
         tree = tree.withColumn("score", _estimate(F.sum("bad").over(node), F.sum("known").over(node), score))
         score = F.col("score")
