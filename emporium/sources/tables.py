@@ -99,15 +99,16 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     shared_root(spark)
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", **options: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where one job reads the same intermediate in several branches, so
     the intermediate is not recomputed per branch. Writing a table cuts the
     lineage as a checkpoint does, in one pass and in compressed columnar
-    form, and the shared folder survives the loss of any executor.
+    form, and the shared folder survives the loss of any executor. ``options``
+    go to the Parquet writer.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
