@@ -11,8 +11,10 @@ threshold. The join runs in four steps:
    token and near sizes are connected, and components of these connections are
    neighbourhoods: similar sets are always in the same one.
 3. Signature trees (``signature_tree``) over each neighbourhood rule out pairs by
-   the largest overlap they could have. The sets that still have a partner are
-   read again in full, in blocks of bounded size, and compared token by token.
+   the largest overlap they could have. The pairs left connect far smaller
+   neighbourhoods, whose sets are read again in full and compared token by
+   token. Both searches cut large neighbourhoods into pieces of bounded size
+   (``neighbourhoods``).
 4. Components of the links found are the groups of near-duplicates.
 
 Equal sets are compared once, whatever their number. No step gathers a token's
@@ -24,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -33,22 +34,12 @@ from pyspark.sql import functions as F
 from emporium.llm.arrow_text import shingle_sets
 from emporium.llm.bit_filter import build_bit_filter, contains
 from emporium.llm.graph import connected_components
-from emporium.llm.signature_tree import (
-    Level, build_tree, candidate_pairs, equal_width, raise_levels, sets_tree, sets_with_partners, similar_pairs,
-    token_bitmap,
-)
-from emporium.sources.tables import materialize
-
-BLOCK_SETS = 256
-TASK_SETS = 8192
-BLOCK_TOKENS = 1 << 18
-CHUNK_TOKENS = 1 << 18
-COUNTED_TOKENS = 1 << 22
+from emporium.llm.neighbourhoods import Piece, search_neighbourhoods
+from emporium.llm.signature_tree import build_tree, possible_links, sets_tree, similar_pairs, token_bitmap
+from emporium.llm.wide_rows import materialize_wide
 
-_BLOCKS = (
-    "block long, first_hood long, last_hood long, low long, high long, slack long, bits binary, "
-    "set_keys binary, sizes binary, tokens binary"
-)
+CHUNK_TOKENS = 1 << 17
+COUNTED_TOKENS = 1 << 22
 
 
 def _chunks(batches, words: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -101,11 +92,11 @@ def _repeated_tokens(texts: DataFrame, words: int) -> np.ndarray:
         if held:
             yield repeats(held)
 
-    return build_bit_filter(materialize(texts.mapInArrow(count, "token long").distinct(), "tokens"))
+    return build_bit_filter(materialize_wide(texts.mapInArrow(count, "token long").distinct(), "tokens"))
 
 
 def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: its id, set size, set key, and the leading tokens (once per set and task)."""
+    """Per text: its id, set size, set key, bitmap, and the leading tokens (once per set and task)."""
     common = texts.sparkSession.sparkContext.broadcast(_repeated_tokens(texts, words))
 
     def sign(batches):
@@ -133,33 +124,6 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sign, "id long, n_shingles long, set_key long, leading array<long>, bits binary")
 
 
-def _with_partners(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Leave out sets whose bitmaps rule out every other set of their neighbourhood.
-
-    Neighbourhoods of more than TASK_SETS sets are left whole.
-    """
-    def search(run):
-        tree = build_tree([np.frombuffer(r["bits"], np.uint64) for r in run], np.array([r["n"] for r in run]))
-        kept = sets_with_partners(tree, percent)
-        return pa.RecordBatch.from_pydict({"id": pa.array([run[k]["id"] for k in kept], pa.int64())})
-
-    def each_hood(batches):
-        run = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if run and row["hood"] != run[0]["hood"]:
-                    yield search(run)
-                    run = []
-                run.append(row)
-        if run:
-            yield search(run)
-
-    small = members.filter("shares = 1").join(signatures.select("id", "bits"), "id")
-    kept = small.select("hood", "n", "id", "bits").repartition("hood").sortWithinPartitions("hood", "n", "id")
-    left = materialize(kept.mapInArrow(each_hood, "id long"), "partners")
-    return members.join(left, "id").unionByName(members.filter("shares > 1"))
-
-
 def _neighbour_links(signatures: DataFrame, percent: int) -> DataFrame:
     """Connect sets of near sizes that share a leading token, by sorting alone."""
     leading = signatures.select(F.explode("leading").alias("token"), F.col("n_shingles").alias("n"), "set_key")
@@ -187,7 +151,7 @@ def _neighbour_links(signatures: DataFrame, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(a), task)), *(pa.array(x) for x in (token, n, a, b))], ["task", "token", "n", "a", "b"])
 
-    found = materialize(ordered.mapInArrow(connect, "task long, token long, n long, a long, b long"), "neighbours")
+    found = materialize_wide(ordered.mapInArrow(connect, "task long, token long, n long, a long, b long"), "neighbours")
     # Two rows a task: its first and last. They close the gaps between tasks.
     ends = Window.orderBy("task", "token", "n", "a")
     gaps = found.filter("task >= 0").select(
@@ -197,86 +161,28 @@ def _neighbour_links(signatures: DataFrame, percent: int) -> DataFrame:
     return found.filter("task < 0").select("a", "b").unionByName(gaps.select("a", "b")).filter("a != b").distinct()
 
 
-def _blocks(batches) -> Iterator[pa.RecordBatch]:
-    """Pack sorted sets (hood, n, set_key, tokens) into blocks, each with its tree's root.
+def _possible_links(percent: int):
+    def find(x: Piece, y: Piece | None) -> tuple[np.ndarray, np.ndarray]:
+        tree = build_tree(x.sets, x.sizes)
+        i, j = possible_links(tree, tree if y is None else build_tree(y.sets, y.sizes), percent)
+        keys = x.keys if y is None else np.concatenate([x.keys, y.keys])
+        return keys[i], keys[j]
 
-    A neighbourhood is cut only if it alone fills a block.
-    """
-    task, made = TaskContext.get().partitionId(), 0
-    hoods, keys, sets, held = [], [], [], 0
-
-    def pack(hoods, keys, sets):
-        root = sets_tree(sets)[-1]
-        return pa.RecordBatch.from_pydict({
-            "block": [(task << 32) + made], "first_hood": [hoods[0]], "last_hood": [hoods[-1]],
-            "low": [int(root.low[0])], "high": [int(root.high[0])], "slack": [int(root.slack[0])],
-            "bits": [root.bits[0].tobytes()], "set_keys": [np.array(keys, np.int64).tobytes()],
-            "sizes": [np.array([len(s) for s in sets], np.int64).tobytes()],
-            "tokens": [np.concatenate(sets).tobytes()]})
+    return find
+
+
+def _links(percent: int):
+    def find(x: Piece, y: Piece | None) -> tuple[np.ndarray, np.ndarray]:
+        i, j = similar_pairs(x.sets, None if y is None else y.sets, percent)
+        return x.keys[i], (x if y is None else y).keys[j]
+
+    return find
 
-    for batch in batches:
-        for hood, key, tokens in zip(*(batch.column(c).to_pylist() for c in ("hood", "set_key", "tokens"))):
-            tokens = np.frombuffer(tokens, np.uint64)
-            if sets and (len(sets) >= BLOCK_SETS or held + len(tokens) > BLOCK_TOKENS):
-                cut = hoods.index(hoods[-1]) if hoods[-1] == hood else 0
-                cut = cut or len(sets)
-                yield pack(hoods[:cut], keys[:cut], sets[:cut])
-                made += 1
-                hoods, keys, sets = hoods[cut:], keys[cut:], sets[cut:]
-                held = sum(map(len, sets))
-            hoods.append(hood)
-            keys.append(key)
-            sets.append(tokens)
-            held += len(tokens)
-    if sets:
-        yield pack(hoods, keys, sets)
-
-
-def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
-    """Each block with itself, and with those of its neighbourhood that the trees' upper nodes allow."""
-    nodes = blocks.select(
-        F.explode(F.array_distinct(F.array("first_hood", "last_hood"))).alias("hood"),
-        "block", "low", "high", "slack", "bits")
-    several = nodes.groupBy("hood").agg(F.count("*").alias("n")).filter("n > 1").select("hood")
-
-    def traverse(pdf):
-        pdf = pdf.sort_values(["low", "block"])
-        bits = equal_width([np.frombuffer(b, np.uint64) for b in pdf["bits"]])
-        tree = raise_levels(Level(bits, *(pdf[c].to_numpy() for c in ("low", "high", "slack"))))
-        i, j = candidate_pairs(tree, tree, percent)
-        ids = pdf["block"].to_numpy()
-        return pd.DataFrame({"a": ids[i], "b": ids[j]})
-
-    across = nodes.join(several, "hood").groupBy("hood").applyInPandas(traverse, "a long, b long").distinct()
-    return blocks.select(F.col("block").alias("a"), F.col("block").alias("b")).unionByName(across)
-
-
-def _unpack(keys: bytes, sizes: bytes, tokens: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
-    ends = np.cumsum(np.frombuffer(sizes, np.int64))
-    return np.frombuffer(keys, np.int64), np.split(np.frombuffer(tokens, np.uint64), ends[:-1])
-
-
-def _links(blocks: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets of every pair of blocks that is left; return links between set keys."""
-    parts = ("set_keys", "sizes", "tokens")
-    left = blocks.select(F.col("block").alias("a"), *[F.col(c).alias(f"{c}_a") for c in parts])
-    right = blocks.select(F.col("block").alias("b"), *[F.col(c).alias(f"{c}_b") for c in parts])
-    pairs = _block_pairs(blocks, percent)
-    across = pairs.filter("a != b").join(left, "a").join(right, "b")
-    within = left.withColumn("b", F.col("a")).select(
-        "b", "a", *[f"{c}_a" for c in parts], *[F.lit(None).cast("binary").alias(f"{c}_b") for c in parts])
-
-    def compare(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, sets = _unpack(*(row[f"{c}_a"] for c in parts))
-                other_keys, others = keys, None
-                if row["tokens_b"] is not None:
-                    other_keys, others = _unpack(*(row[f"{c}_b"] for c in parts))
-                i, j = similar_pairs(sets, others, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[i]), pa.array(other_keys[j])], ["a", "b"])
 
-    return within.unionByName(across).mapInArrow(compare, "a long, b long")
+def _in_hoods(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets that have links, with the neighbourhood that these make."""
+    hoods = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("hood"))
+    return materialize_wide(firsts.join(hoods, "set_key"), "members")
 
 
 def group_similar_texts(
@@ -296,16 +202,13 @@ def group_similar_texts(
     """
     texts = texts.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = materialize(_signatures(texts, words, percent), "signatures")
+    signed = materialize_wide(_signatures(texts, words, percent), "signatures")
     firsts = signed.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.min("n_shingles").alias("n"))
-    hoods = connected_components(_neighbour_links(signed, percent))
-    members = firsts.join(hoods.withColumnRenamed("node", "set_key"), "set_key").withColumnRenamed("component", "hood")
-    # Large neighbourhoods are dealt out to several tasks.
-    shares = members.groupBy("hood").agg(F.ceil(F.count("*") / TASK_SETS).alias("shares"))
-    members = materialize(
-        members.join(shares, "hood").withColumn("share", F.pmod("set_key", "shares")), "members")
-    members = materialize(_with_partners(members, signed, percent), "members")
+    members = _in_hoods(firsts, _neighbour_links(signed, percent))
+    bitmaps = members.join(signed.select("id", F.col("bits").alias("words")), "id")
+    members = _in_hoods(firsts, search_neighbourhoods(
+        bitmaps, lambda x: build_tree(x.sets, x.sizes), _possible_links(percent), percent))
     wanted = texts.sparkSession.sparkContext.broadcast(build_bit_filter(members.select("id")))
 
     def reread(batches):
@@ -313,13 +216,11 @@ def group_similar_texts(
             batch = batch.filter(pa.array(contains(wanted.value, batch.column(0).to_numpy())))
             for ids, sets in _chunks([batch], words):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "tokens"])
+                    [pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "words"])
 
-    sets = texts.mapInArrow(reread, "id long, tokens binary").join(members, "id")
-    blocks = materialize(
-        sets.repartition("hood", "share").sortWithinPartitions("hood", "share", "n", "set_key")
-        .select("hood", "set_key", "tokens").mapInArrow(_blocks, _BLOCKS), "blocks")
-    groups = connected_components(_links(blocks, percent)).withColumnRenamed("node", "set_key")
+    sets = texts.mapInArrow(reread, "id long, words binary").join(members, "id")
+    links = search_neighbourhoods(sets, lambda x: sets_tree(x.sets), _links(percent), percent)
+    groups = connected_components(links).withColumnRenamed("node", "set_key")
 
     heads = firsts.join(groups, "set_key", "left").select(
         "set_key", "id", F.coalesce("component", "set_key").alias("component"))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from emporium.llm.graph import local_roots
+
 MAX_WORDS = 1024  # 65,536 bits
 FANOUT = 8
 
@@ -104,19 +106,32 @@ def _children(i, j, x_opens, y_opens, x, y, depth):
     return i, j
 
 
-def sets_with_partners(tree: list[Level], percent: int) -> np.ndarray:
-    """The sets that are in some pair that no node ruled out, without holding all pairs at once."""
-    partnered = np.zeros(len(tree[0].low), bool)
-    if len(tree) > 1:
-        above_i, above_j = candidate_pairs(tree, tree, percent, level=1)
-        for k in range(0, len(above_i), 1024):
-            i, j = _children(above_i[k : k + 1024], above_j[k : k + 1024], True, True, tree, tree, 0)
-            i, j = i[i < j], j[i < j]
-            for m in range(0, len(i), 1024):
-                a, b = i[m : m + 1024], j[m : m + 1024]
-                keep = may_link(tree[0], a, tree[0], b, percent)
-                partnered[a[keep]] = partnered[b[keep]] = True
-    return np.flatnonzero(partnered)
+def possible_links(x: list[Level], y: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Connect the sets of all pairs that no node ruled out, without holding or naming all these pairs.
+
+    Returns links (row, row) that span every group of so connected sets; the rows of ``y`` follow those of ``x``
+    unless both are the same tree.
+    """
+    shift = 0 if x is y else len(x[0].low)
+    group = np.arange(shift + len(y[0].low))
+    above = min(1, max(len(x), len(y)) - 1)
+    above_i, above_j = candidate_pairs(x, y, percent, level=above)
+    for k in range(0, len(above_i), 64):
+        i, j = above_i[k : k + 64], above_j[k : k + 64]
+        if above:
+            i, j = _children(i, j, len(x) > 1, len(y) > 1, x, y, 0)
+        apart = group[i] != group[j + shift]
+        i, j = i[apart], j[apart]
+        for m in range(0, len(i), 1024):
+            a, b = i[m : m + 1024], j[m : m + 1024]
+            keep = may_link(x[0], a, y[0], b, percent)
+            if keep.any():
+                nodes, roots = local_roots(group[a[keep]], group[b[keep] + shift])
+                moved = np.arange(len(group))
+                moved[nodes] = roots
+                group = moved[group]
+    linked = np.flatnonzero(group != np.arange(len(group)))
+    return linked, group[linked]
 
 
 def similar_pairs(
