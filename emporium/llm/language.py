@@ -8,7 +8,6 @@ phrases, so the language that needs the fewest phrases per byte wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +59,7 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return edges
 
 
-@lru_cache(maxsize=1)
-def _parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+def parse_tables(samples: tuple[bytes, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Byte classes and, per language, a table (state, class) -> next state.
 
     Where a state has no transition, the table holds the one from the start
@@ -82,13 +80,15 @@ def _parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     return classes, tables
 
 
-def phrase_counts(samples: tuple[bytes, ...], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Phrases that each text of a slice needs in each language (languages x texts).
+def phrase_counts(
+    parsers: tuple[np.ndarray, list[np.ndarray]], data: np.ndarray, offsets: np.ndarray,
+) -> np.ndarray:
+    """Phrases that each text of a slice needs in each language (languages x texts), by ``parse_tables``.
 
     Texts are cut into windows that are parsed side by side; a window's start
     ends a phrase in every language alike.
     """
-    classes, tables = _parsers(samples)
+    classes, tables = parsers
     lengths = np.diff(offsets)
     windows = -(-lengths // WINDOW)
     owner = np.repeat(np.arange(len(lengths)), windows)
@@ -157,21 +157,24 @@ def identify_languages(
         return kept.withColumns({pred_col: F.lit(UNDETERMINED), score_col: F.lit(0.0)})
 
     @F.arrow_udf("struct<best int, score double>")
-    def parse(column: pa.Array) -> pa.Array:
-        best, score = [np.zeros(0, np.int32)], [np.zeros(0)]
-        for _, _, data, offsets in text_slices(column):
-            counts = phrase_counts(known.value, data, offsets)
-            best.append(counts.argmin(0).astype(np.int32))
-            ranked = np.sort(counts, axis=0)
-            second = ranked[1] if len(names) > 1 else np.full(counts.shape[1], 0)
-            score.append(np.where(second > 0, 1 - ranked[0] / np.maximum(second, 1), 1.0 if len(names) == 1 else 0.0))
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(best)), pa.array(np.concatenate(score))], ["best", "score"])
+    def parse(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parsers = parse_tables(known.value)  # some 10 MB a language, freed when the task ends
+        for column in columns:
+            best, score = [np.zeros(0, np.int32)], [np.zeros(0)]
+            for _, _, data, offsets in text_slices(column):
+                counts = phrase_counts(parsers, data, offsets)
+                best.append(counts.argmin(0).astype(np.int32))
+                ranked = np.sort(counts, axis=0)
+                second = ranked[1] if len(names) > 1 else np.full(counts.shape[1], 0)
+                score.append(np.where(second > 0, 1 - ranked[0] / np.maximum(second, 1), 1.0 if len(names) == 1 else 0.0))
+            yield pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(best)), pa.array(np.concatenate(score))], ["best", "score"])
 
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    found = F.col("_parsed")
-    return kept.withColumn("_parsed", parse(F.col(text_col))).withColumns({
+    # The parse result waits under the name of the prediction, so that no other column can clash with it.
+    found = F.col(pred_col)
+    return kept.withColumn(pred_col, parse(F.col(text_col))).withColumns({
         pred_col: F.when(readable, F.element_at(F.array(*map(F.lit, names)), found["best"] + 1))
         .otherwise(UNDETERMINED),
         score_col: F.when(readable, found["score"]).otherwise(0.0),
-    }).drop("_parsed")
+    })
