@@ -76,28 +76,31 @@ def byte_range_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> n
     return mix((sums[end] - sums[begin]) * _power_table(_INVERSE_ROOT, len(data) + 1)[begin])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a slice, A-Z lower-cased; words are split at ASCII white space.
-
-    Returns the hashes and, per text, where its words start (one more entry
-    than texts).
-    """
+def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a slice begins and ends; words are split at ASCII white space and between texts."""
     n = len(data)
-    if n == 0:
-        return np.zeros(0, _U64), np.zeros(len(offsets), np.int64)
     inside = ~_IS_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     inner = offsets[:-1][offsets[:-1] < n]
     starts[inner] = inside[inner]
-    begin = np.flatnonzero(starts)
     stops = inside.copy()
     stops[:-1] &= ~inside[1:]
     last = offsets[1:][offsets[1:] > 0] - 1
     stops[last] = inside[last]
-    end = np.flatnonzero(stops) + 1
-    hashes = byte_range_hashes(_LOWER[data], begin, end)
-    return hashes, np.searchsorted(begin, offsets)
+    return np.flatnonzero(starts), np.flatnonzero(stops) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a slice, A-Z lower-cased.
+
+    Returns the hashes and, per text, where its words start (one more entry
+    than texts).
+    """
+    if not len(data):
+        return np.zeros(0, _U64), np.zeros(len(offsets), np.int64)
+    begin, end = word_ranges(data, offsets)
+    return byte_range_hashes(_LOWER[data], begin, end), np.searchsorted(begin, offsets)
 
 
 def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[tuple[int, np.ndarray]]:

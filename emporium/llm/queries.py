@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from emporium.llm.bpe import encode_text, id_digests, load_ranks
 from emporium.llm.chat import format_conversations, read_conversations
 from emporium.llm.language import identify_languages
+from emporium.llm.lexical_search import search_items
 from emporium.llm.mixing import mix_sources
 from emporium.llm.pivot_index import link_near_vectors
+from emporium.llm.quality import score_quality, train_quality
 from emporium.llm.shingle_join import group_similar_texts
+from emporium.llm.source_divergence import audit_sources
 from emporium.llm.toxicity import score_toxicity, train_toxicity
 from emporium.llm.url_templates import filter_urls, longest_rule, url_host, url_path
 from emporium.llm.vantage_tree import nearest_vectors
@@ -135,3 +138,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = read.filter("refers_to IS NOT NULL").drop("payload_bytes", "payload_digest").join(stored, "refers_to")
     return read.filter("refers_to IS NULL").unionByName(revisits)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; one fold in four is held out from learning."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = train_quality(documents, labels.filter(_fold("doc_id", 4) != 2))
+    scored = score_quality(documents.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from that of others of its language, and the words that show it."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
