@@ -13,3 +13,23 @@ def test_labelled_sections_keep_their_verdict_among_many(spark):
     urls = spark.createDataFrame(rows + [(*url, None) for url in asked], "host string, path string, unwanted boolean")
     found = filter_urls(urls).filter("unwanted IS NULL").collect()
     assert {(r.host, r.path): r.rejected for r in found} == asked
+
+
+def test_a_deep_segment_can_decide(spark):
+    rows = [("a.org", f"/a/b/c/d/e/{kind}/{page}", kind == "ads") for kind in ("ads", "news") for page in "pqrstuvwxyz"]
+    asked = {"/a/b/c/d/e/ads/new": True, "/a/b/c/d/e/news/new": False, "/other": False}
+    urls = spark.createDataFrame(rows + [("a.org", path, None) for path in asked], "host string, path string, unwanted boolean")
+    found = filter_urls(urls).filter("unwanted IS NULL").collect()
+    assert {r.path: r.rejected for r in found} == asked
+
+
+def test_labels_of_other_hosts_reject_nothing(spark):
+    rows = [("bad.org", f"/ads/{k}", True) for k in range(60)] + [("good.org", f"/news/{k}", False) for k in range(40)]
+    rows += [("new.org", "/ads/1", None), (None, None, None), ("new.org", "/ads/1", None)]
+    urls = spark.createDataFrame(rows, "host string, path string, unwanted boolean").selectExpr("*", "'kept' AS segments", "1 AS node")
+    found = filter_urls(urls)
+    assert found.columns == ["host", "path", "unwanted", "segments", "node", "template", "rejected"]
+    assert {(r.host, r.rejected, r.segments) for r in found.collect()} == {
+        ("bad.org", True, "kept"), ("good.org", False, "kept"), ("new.org", False, "kept"), (None, False, "kept")}
+    assert found.count() == len(rows) and filter_urls(urls.limit(0)).count() == 0
+    assert filter_urls(urls.filter("unwanted IS NULL")).filter("rejected").count() == 0
