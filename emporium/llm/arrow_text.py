@@ -2,7 +2,7 @@
 
 Texts are handled as the UTF-8 bytes Arrow already holds, in slices of about a
 megabyte, so the working arrays of a task stay small however many rows a
-batch has or however long its texts are.
+batch has. A text longer than that is a slice of its own.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ from emporium.llm.wide_rows import materialize_wide
 
 SCALE = 1_000_000_000
 BLOCK_TERMS = 256
-HELD_TERMS = 200_000
+HELD_TERMS = 400_000
 _LETTERS = b"a-z"
 
 

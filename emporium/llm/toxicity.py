@@ -1,13 +1,14 @@
 """Toxicity scoring by weak supervision.
 
-Many weak voters each look for one thing: a word stem out of a lexicon, or a
-pattern such as shouting. In scripts without spaces between words, and for
-symbols such as emoji, short runs of characters at any position serve as stems. A generative label model estimates from their votes
+Many weak voters each look for one thing: a word out of a lexicon, the beginning
+that several such words share, or a pattern such as shouting. In scripts without
+spaces between words, and for symbols such as emoji, short runs of characters at
+any position take the place of words. A generative label model estimates from their votes
 alone how often each one fires on toxic and on clean texts, and which of them
 repeat each other. Its posterior labels train a linear classifier over the same
 votes, and that classifier scores texts.
 
-The lexicon is built from labelled texts: stems far more frequent in toxic
+The lexicon is built from labelled texts: all stems far more frequent in toxic
 texts than chance allows. Only a bounded sample of labelled texts is read.
 """
 
@@ -21,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,11 @@ from emporium.llm.arrow_text import byte_range_hashes, text_slices
 from emporium.sources.tables import materialize
 
 SAMPLE_PER_CLASS = 10_000
-MAX_LEXICON = 256
-STEM_BYTES = (4, 5, 6, 8)
+STEM_CHARS = (4, 5, 6, 8, 10, 12)
 UNSPACED_CHARS = (1, 2, 3, 4, 6)
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[65:91] = _IS_LETTER[97:123] = _IS_LETTER[128:] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _IS_UPPER = np.zeros(256, bool)
 _IS_UPPER[65:91] = True
 
@@ -91,6 +90,15 @@ def _character_sizes(lead: np.ndarray) -> np.ndarray:
     return 1 + (lead >= 0xC0).astype(np.int32) + (lead >= 0xE0) + (lead >= 0xF0)
 
 
+def _lower(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a slice in lower case by Unicode's rules."""
+    texts = pa.Array.from_buffers(
+        pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+    _, ends, low = pc.utf8_lower(texts).buffers()
+    ends = np.frombuffer(ends, np.int64)[: len(offsets)]
+    return np.frombuffer(low, np.uint8)[: ends[-1]], ends
+
+
 def _unspaced_stems(low: np.ndarray, offsets: np.ndarray, unspaced: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (text, stem) arrays: every run of UNSPACED_CHARS characters in scripts without spaces."""
     begin = np.flatnonzero(unspaced & ((low & 0xC0) != 0x80))
@@ -104,36 +112,36 @@ def _unspaced_stems(low: np.ndarray, offsets: np.ndarray, unspaced: np.ndarray)
         yield text[whole], byte_range_hashes(low, begin[whole], end[whole + n - 1])
 
 
-def _stems(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (text, stem) arrays: the first bytes of each word, lower-cased, with their number.
+def _stems(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (text, stem, word) arrays: whole words and their beginnings of STEM_CHARS characters, in lower case.
 
+    ``word`` is the word a beginning was taken from; for anything else it is 0.
     Scripts without spaces between words give stems at every character.
     """
     if not len(data):
         return
-    low = _LOWER[data]
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
-    low[accented] += 32  # capital letters with accents, as A-Z above
-    kinds = _kinds(data)
-    yield from _unspaced_stems(low, offsets, kinds == _UNSPACED)
+    low, offsets = _lower(data, offsets)
+    kinds = _kinds(low)
+    for text, stem in _unspaced_stems(low, offsets, kinds == _UNSPACED):
+        yield text, stem, np.zeros(len(stem), np.uint64)
     letter = kinds == _LETTER
-    begins = letter.copy()
+    begins, ends = letter.copy(), letter.copy()
     begins[1:] &= ~letter[:-1]
-    inner = offsets[:-1][offsets[:-1] < len(data)]
+    ends[:-1] &= ~letter[1:]
+    inner = offsets[:-1][offsets[:-1] < len(low)]
     begins[inner] = letter[inner]
-    begin = np.flatnonzero(begins)
+    last = offsets[1:][offsets[1:] > 0] - 1
+    ends[last] = letter[last]
+    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     text = np.searchsorted(offsets, begin, "right") - 1
-    gaps = np.flatnonzero(~letter)
-    next_gap = np.append(gaps, len(data))[np.searchsorted(gaps, begin)]
-    length = np.minimum(next_gap, offsets[text + 1]) - begin
-    stem = np.zeros(len(begin), np.uint64)
-    for k in range(max(STEM_BYTES)):
-        present = length > k
-        stem[present] |= low[begin[present] + k].astype(np.uint64) << np.uint64(8 * k)
-        if k + 1 in STEM_BYTES:
-            # The top bits tell stems of different lengths apart; eight-byte stems use them all.
-            tagged = stem ^ np.uint64((k + 1) << 56 if k < 7 else 0)
-            yield text[present], tagged[present]
+    word = byte_range_hashes(low, begin, end)
+    yield text, word, np.zeros(len(word), np.uint64)
+    characters = np.append(np.flatnonzero((low & 0xC0) != 0x80), np.full(max(STEM_CHARS) + 1, len(low) + 1))
+    at = np.searchsorted(characters, begin)
+    for n in STEM_CHARS:
+        longer = characters[at + n] < end
+        # One is added so that a beginning is never taken for the whole word of the same letters.
+        yield text[longer], byte_range_hashes(low, begin[longer], characters[at[longer] + n]) + np.uint64(1), word[longer]
 
 
 def _patterns(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -150,15 +158,19 @@ def _patterns(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ], axis=1)
 
 
-def votes(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
-    """Which voters fire on each text of a slice (texts x (sorted lexicon + PATTERNS), 0 or 1)."""
-    fired = np.zeros((len(offsets) - 1, len(lexicon) + len(PATTERNS)), np.float32)
-    for text, stem in _stems(data, offsets) if len(lexicon) else ():
+def votes(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which voters fire on which texts of a slice: (text, voter), each pair once.
+
+    The voters are the sorted lexicon and, after it, the PATTERNS.
+    """
+    size = len(lexicon) + len(PATTERNS)
+    text, pattern = np.nonzero(_patterns(data, offsets))
+    found = [text * size + len(lexicon) + pattern]
+    for text, stem, _ in _stems(data, offsets) if len(lexicon) else ():
         at = np.minimum(np.searchsorted(lexicon, stem), len(lexicon) - 1)
         hit = lexicon[at] == stem
-        fired[text[hit], at[hit]] = 1
-    fired[:, len(lexicon) :] = _patterns(data, offsets)
-    return fired
+        found.append(text[hit] * size + at[hit])
+    return np.divmod(np.unique(np.concatenate(found)), size)
 
 
 @dataclass(frozen=True)
@@ -167,29 +179,41 @@ class ToxicityModel:
     weights: np.ndarray  # one for each voter
     intercept: float
 
-    def score(self, fired: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(fired @ self.weights + self.intercept, -30, 30)))
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Probability of being toxic of each text of a slice."""
+        text, voter = votes(data, offsets, self.lexicon)
+        said = np.bincount(text, self.weights[voter], len(offsets) - 1)
+        return 1 / (1 + np.exp(-np.clip(said + self.intercept, -30, 30)))
 
 
 def build_lexicon(sample: DataFrame) -> np.ndarray:
-    """The stems of ``sample`` (text, toxic) that speak most clearly for toxic texts."""
+    """The stems of ``sample`` (text, toxic) that speak clearly for toxic texts.
+
+    A beginning counts only if it is that of several words; else its one word says as much and no more.
+    """
     def count(batches):
         for batch in batches:
             toxic = batch.column(1).to_numpy()
             for first, _, data, offsets in text_slices(batch.column(0)):
-                for text, stem in _stems(data, offsets):
+                for text, stem, word in _stems(data, offsets):
+                    if not len(stem):
+                        continue
                     pairs = np.unique(np.stack([stem, text.astype(np.uint64)]), axis=1)
                     stems, at = np.unique(pairs[0], return_inverse=True)
                     bad = np.bincount(at, toxic[first + pairs[1].astype(np.int64)], len(stems))
+                    words = np.unique(np.stack([stem, word]), axis=1)
+                    ends = np.searchsorted(words[0], stems, "right") - 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(stems.view(np.int64)), pa.array(bad), pa.array(np.bincount(at) - bad)],
-                        ["stem", "toxic", "clean"])
+                        [pa.array(stems.view(np.int64)), pa.array(bad), pa.array(np.bincount(at) - bad),
+                         pa.array(words[1][np.searchsorted(words[0], stems)].view(np.int64)), pa.array(words[1][ends].view(np.int64))],
+                        ["stem", "toxic", "clean", "word", "other"])
 
     n = sample.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
     if not n.toxic or not n.clean:
         return np.zeros(0, np.uint64)
-    per_stem = sample.mapInArrow(count, "stem long, toxic double, clean double").groupBy("stem").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    per_stem = sample.mapInArrow(count, "stem long, toxic double, clean double, word long, other long").groupBy("stem").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+        F.least(F.min("word"), F.min("other")).alias("word"), F.greatest(F.max("word"), F.max("other")).alias("other"))
     seen = F.col("toxic") + F.col("clean")
     share = n.toxic / (n.toxic + n.clean)
     evidence = 2 * (
@@ -199,8 +223,8 @@ def build_lexicon(sample: DataFrame) -> np.ndarray:
     least = 2 * math.log(100 * (n.toxic + n.clean))
     precise = F.col("toxic") * n.clean >= 100 * F.col("clean") * n.toxic
     best = (
-        per_stem.filter((F.col("toxic") > 0) & precise).withColumn("evidence", evidence)
-        .filter(F.col("evidence") >= least).orderBy(F.desc("evidence"), "stem").limit(MAX_LEXICON).toArrow())
+        per_stem.filter((F.col("toxic") > 0) & precise & ((F.col("word") != F.col("other")) | (F.col("word") == 0)))
+        .filter(evidence >= least).select("stem").toArrow())
     return np.sort(best.column("stem").to_numpy().view(np.uint64))
 
 
@@ -254,8 +278,13 @@ def train_toxicity(
     texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic",
     sample_per_class: int = SAMPLE_PER_CLASS,
 ) -> ToxicityModel:
-    """Learn from at most ``sample_per_class`` toxic and as many clean labelled texts."""
-    known = labels.filter(F.col(toxic_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(toxic_col).alias("toxic"))
+    """Learn from at most ``sample_per_class`` toxic and as many clean labelled texts.
+
+    Labels other than 0 and 1 are ignored. A text with both labels teaches
+    neither; without any usable label all texts score close to 0.
+    """
+    known = labels.filter(F.col(toxic_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
+        F.min(toxic_col).alias("toxic"), F.max(toxic_col).alias("most")).filter("toxic = most").drop("most")
     drawn = [
         known.filter(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(sample_per_class) for k in (0, 1)]
     # At most 2 x sample_per_class short rows, so broadcasting them is safe.
@@ -268,7 +297,9 @@ def train_toxicity(
     def vote(batches):
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(0)):
-                rows = [np.packbits(v).tobytes() for v in votes(data, offsets, lexicon).astype(bool)]
+                fired = np.zeros((end - first, len(lexicon) + len(PATTERNS)), bool)
+                fired[votes(data, offsets, lexicon)] = True
+                rows = [np.packbits(v).tobytes() for v in fired]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)[first:end]], ["votes", "toxic"])
 
     rows = sample.mapInArrow(vote, "votes binary, toxic double").toArrow()
@@ -297,7 +328,7 @@ def score_toxicity(
     """
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        parts = [model.score(votes(data, offsets, model.lexicon)) for _, _, data, offsets in text_slices(column)]
+        parts = [model.score(data, offsets) for _, _, data, offsets in text_slices(column)]
         return pa.array(np.concatenate([np.zeros(0), *parts]).astype(np.float64))
 
     return texts.withColumn(score_col, score(F.col(text_col)))

@@ -133,3 +133,18 @@ def test_insults_are_found_beside_any_punctuation_and_without_spaces(spark):
     insults += ["".join(signs[:30]) + "龍龜" + "".join(signs[30:40]), "abc龍龜"]
     texts = spark.createDataFrame([(t, 1) for t in insults] + [(clean, 0), ("".join(signs[:40]), 0)], "text string, toxic int")
     assert [r.text for r in score_toxicity(texts, model).filter("(score >= 0.5) != (toxic = 1)").collect()] == []
+
+
+def test_toxicity_tells_words_apart_by_all_their_letters(spark):
+    # Made-up words stand in for insults; a harmless word begins like the long one.
+    rng = random.Random(8)
+    insult, harmless, short = "щбрыкозявчатый", "щбрыколистный", "жбя"
+    plain = ["дом", "река", "очень", "большой", "старый", "город", "жбяка"]
+    texts = [(k, " ".join(rng.choices(plain, k=20) + [insult if k % 2 else short] * (k % 4 < 2))) for k in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 < 2)) for k, _ in texts], "doc_id long, toxic int")
+    cases = {"insult": f"это {insult} дом", "capitals": f"это «{insult.upper()}»!", "short": f"он {short}, да",
+             "harmless": f"это {harmless} дом", "longer": "это жбяка и дом"}
+    found = score_toxicity(spark.createDataFrame(list(cases.items()), "case string, text string"), train_toxicity(documents, labels))
+    toxic = {r.case for r in found.collect() if r.score >= 0.5}
+    assert toxic == {"insult", "capitals", "short"}
