@@ -23,10 +23,10 @@ def _positions(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashed >> np.uint64(6)).astype(np.int64), np.uint64(1) << (hashed & np.uint64(63))
 
 
-def build_bit_filter(keys: DataFrame) -> np.ndarray:
-    """Bit table of a single BIGINT column, with about 16 bits a key up to the size limit."""
+def build_bit_filter(keys: DataFrame, bits_per_key: int = 16) -> np.ndarray:
+    """Bit table of a single BIGINT column, with about ``bits_per_key`` bits a key up to the size limit."""
     (key,) = keys.columns
-    bits = min(MAX_BITS, max(MIN_BITS, (16 * keys.count()).bit_length()))
+    bits = min(MAX_BITS, max(MIN_BITS, (bits_per_key * keys.count()).bit_length()))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,3 +45,14 @@ def build_bit_filter(keys: DataFrame) -> np.ndarray:
 def contains(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     word, mask = _positions(keys, len(table).bit_length() - 1 + 6)
     return (table[word] & mask) != 0
+
+
+def rows_in(df: DataFrame, key: str, table: np.ndarray) -> DataFrame:
+    """The rows whose BIGINT ``key`` is in a bit table, and a few others."""
+    shared = df.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(contains(shared.value, batch.column(key).to_numpy())))
+
+    return df.mapInArrow(keep, df.schema)

@@ -27,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow_text import shingle_sets
-from emporium.llm.bit_filter import build_bit_filter, contains
+from emporium.llm.bit_filter import build_bit_filter, contains, rows_in
 from emporium.llm.graph import connected_components
 from emporium.llm.neighbourhoods import Piece, search_neighbourhoods
 from emporium.llm.signature_tree import build_tree, possible_links, sets_tree, similar_pairs, token_bitmap
@@ -126,7 +127,21 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _neighbour_links(signatures: DataFrame, percent: int) -> DataFrame:
     """Connect sets of near sizes that share a leading token, by sorting alone."""
-    leading = signatures.select(F.explode("leading").alias("token"), F.col("n_shingles").alias("n"), "set_key")
+    # Most tokens belong to one set only and connect nothing. Their upper halves tell which ones may be shared.
+    halves = signatures.select(F.explode("leading").alias("token")).select(F.shiftright("token", 32).alias("token"))
+    repeated = materialize_wide(halves.repartition("token").groupBy("token").count().filter("count > 1").select("token"), "shared")
+    shared = signatures.sparkSession.sparkContext.broadcast(build_bit_filter(repeated, 32))
+
+    def connecting(batches):
+        for batch in batches:
+            lists, owners = batch.column(0), np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(batch.column(0)), 0))
+            tokens = lists.flatten().to_numpy()
+            kept = contains(shared.value, tokens >> 32)
+            owners = pa.array(owners[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens[kept]), batch.column(1).take(owners), batch.column(2).take(owners)], ["token", "n", "set_key"])
+
+    leading = signatures.select("leading", "n_shingles", "set_key").mapInArrow(connecting, "token long, n long, set_key long")
     ordered = leading.repartitionByRange("token", "n", "set_key").sortWithinPartitions("token", "n", "set_key")
 
     def connect(batches):
@@ -206,19 +221,17 @@ def group_similar_texts(
     firsts = signed.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.min("n_shingles").alias("n"))
     members = _in_hoods(firsts, _neighbour_links(signed, percent))
-    bitmaps = members.join(signed.select("id", F.col("bits").alias("words")), "id")
+    bitmaps = members.join(rows_in(
+        signed.select("id", F.col("bits").alias("words")), "id", build_bit_filter(members.select("id"), 64)), "id")
     members = _in_hoods(firsts, search_neighbourhoods(
         bitmaps, lambda x: build_tree(x.sets, x.sizes), _possible_links(percent), percent))
-    wanted = texts.sparkSession.sparkContext.broadcast(build_bit_filter(members.select("id")))
+    wanted = build_bit_filter(members.select("id"), 64)
 
     def reread(batches):
-        for batch in batches:
-            batch = batch.filter(pa.array(contains(wanted.value, batch.column(0).to_numpy())))
-            for ids, sets in _chunks([batch], words):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "words"])
+        for ids, sets in _chunks(batches, words):
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "words"])
 
-    sets = texts.mapInArrow(reread, "id long, words binary").join(members, "id")
+    sets = rows_in(texts, "id", wanted).mapInArrow(reread, "id long, words binary").join(members, "id")
     links = search_neighbourhoods(sets, lambda x: sets_tree(x.sets), _links(percent), percent)
     groups = connected_components(links).withColumnRenamed("node", "set_key")
 
