@@ -7,12 +7,14 @@ fresh folder under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.jobs.journal import RunJournal
 from emporium.jobs.models import models
 from emporium.operators import constraints as K
 from emporium.operators import generate as G
@@ -33,6 +35,7 @@ from emporium.sources.tables import (
     scan_source,
     table_path,
 )
+from emporium.streaming import cdc
 
 MARTS_DATABASE = "emporium_marts"
 
@@ -96,7 +99,7 @@ def write_fact_clustered(
 ) -> DataFrame:
     target = target or fresh_dir(spark, "fct_sales_clustered")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{MARTS_DATABASE}` LOCATION '{fresh_dir(spark, 'catalog')}'")
-    table = f"`{MARTS_DATABASE}`.`fct_sales_clustered_{abs(hash(target)) % 10**8}`"
+    table = f"`{MARTS_DATABASE}`.`fct_sales_clustered_{zlib.crc32(target.encode())}`"
     return sinks.write_clustered(models(spark, source_dir, now=now).fct_sales(now), target, table, buckets=buckets)
 
 
@@ -112,17 +115,8 @@ def _publish_all(jobs: dict[str, tuple[DataFrame, str, str, str | None]]) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def publish_marts(
-    spark: SparkSession, src: Sources, out: str, as_of=REPORT_DATE, now=REPORT_TIME, database: str = MARTS_DATABASE,
-) -> DataFrame:
-    """Rebuild and publish fct_sales and dim_users, then both KPI tables from the written fact.
-
-    Each mart is replaced in full (new version folder, then a catalog
-    switch). The fact and the dimension are independent and are written at
-    the same time, as are the two KPI tables. The quality report runs after
-    publishing and is written beside the marts; its failures never withhold
-    them. Returns ``mart, row_count``.
-    """
+def _rebuild_marts(spark: SparkSession, src: Sources, out: str, as_of, now, database: str) -> dict[str, str]:
+    """Publish the four marts and the quality report; return the folder of each mart."""
     m = marts.build_models(src, as_of, now).sharing_order_aggregates(materialize)
     paths = _publish_all({
         "fct_sales": (m.fct_sales(now), out, "fct_sales", database),
@@ -135,14 +129,24 @@ def publish_marts(
     }))
     tables = {"shop_users": src.users, "shop_products": src.products, "shop_orders": src.orders, "order_lines": src.lines}
     sinks.publish_table(Q.quality_report(tables, written_fact), out, "quality_report", database)
-    parts = [
+    return paths
+
+
+def publish_marts(
+    spark: SparkSession, src: Sources, out: str, as_of=REPORT_DATE, now=REPORT_TIME, database: str = MARTS_DATABASE,
+) -> DataFrame:
+    """Rebuild and publish fct_sales and dim_users, then both KPI tables from the written fact.
+
+    Each mart is replaced in full (new version folder, then a catalog
+    switch). The fact and the dimension are independent and are written at
+    the same time, as are the two KPI tables. The quality report runs after
+    publishing and is written beside the marts; its failures never withhold
+    them. Returns ``mart, row_count``.
+    """
+    return reduce(DataFrame.unionByName, [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
-        for name, p in paths.items()
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        for name, p in _rebuild_marts(spark, src, out, as_of, now, database).items()
+    ])
 
 
 def refresh_marts(
@@ -167,6 +171,66 @@ def refresh_marts_from_catalog(
     return publish_marts(spark, read_catalog_sources(spark, source_database), out, as_of, now, database)
 
 
+REVENUE_COLUMNS = {
+    "fct_sales": "revenue", "dim_users": "total_spent", "kpi_daily_sales": "total_revenue", "kpi_category_sales": "total_revenue",
+}
+
+
+def load_and_refresh_marts(
+    journal: RunJournal, stored: dict[str, str], signups: DataFrame, changes_path: str, arrivals: DataFrame, out: str,
+    as_of=REPORT_DATE, now=REPORT_TIME, database: str = MARTS_DATABASE,
+) -> DataFrame:
+    """One whole cycle: load what waits, rebuild the four marts from the result, and test it.
+
+    ``stored`` names the folders of the four source tables. New customers and
+    order lines are appended to theirs; the orders, brought up to date from the
+    change log, are published below ``out`` as a table of their own. Rows to append are
+    staged before any is appended, so a run that was stopped anywhere and is
+    started again with the same journal ends with the tables of an uninterrupted one.
+    Returns ``table_name, row_count, total_revenue`` of the three loaded sources and the marts.
+    """
+    spark, step = journal.spark, journal.step
+
+    def stage(name: str, make) -> str:
+        path = f"{journal.folder}/rows/{name}"
+
+        def write() -> str:
+            make().write.mode("overwrite").parquet(path)
+            return path
+
+        return step(f"stage_{name}", write)
+
+    def append(name: str, staged: str, keys: list[str]) -> None:
+        step(f"append_{name}", lambda: L.append_missing(spark.read.parquet(staged), stored[name], keys))
+
+    def current_orders() -> str:
+        landed = f"{journal.folder}/changes"
+        cdc.cdc_land(cdc.cdc_read(spark, changes_path), f"{landed}/landed", f"{landed}/rejected", f"{landed}/_checkpoint").awaitTermination()
+        newest = cdc.cdc_latest_state(cdc.read_landed(spark, f"{landed}/landed"))
+        merged = cdc.upsert_orders(scan_parquet(spark, stored["shop_orders"], "shop_orders"), newest)
+        return sinks.publish_table(merged, out, "shop_orders", database)
+
+    users = stage("shop_users", lambda: L.new_users(spark, stored["shop_users"], signups))
+    append("shop_users", users, ["id"])
+    paths = stored | {"shop_orders": step("shop_orders", current_orders)}
+    lines = stage("order_lines", lambda: L.new_order_lines(spark, stored["order_lines"], arrivals))
+    append("order_lines", lines, ["order_id", "product_id"])
+
+    def source(name: str) -> DataFrame:
+        return scan_parquet(spark, paths[name], name)
+
+    src = Sources(source("shop_users"), source("shop_products"), source("shop_orders"), source("order_lines"))
+    paths |= step("marts", lambda: _rebuild_marts(spark, src, out, as_of, now, database))
+
+    def describe(name: str) -> DataFrame:
+        table = spark.read.parquet(paths[name])
+        revenue = F.coalesce(F.sum(REVENUE_COLUMNS[name]), F.lit(0)) if name in REVENUE_COLUMNS else F.lit(None)
+        return table.agg(F.count(F.lit(1)).alias("row_count"), revenue.cast("decimal(38,2)").alias("total_revenue")).select(
+            F.lit(name).alias("table_name"), "row_count", "total_revenue")
+
+    return reduce(DataFrame.unionByName, map(describe, ("shop_users", "shop_orders", "order_lines", *REVENUE_COLUMNS)))
+
+
 def refresh_daily_kpis(
     spark: SparkSession, orders: DataFrame, lines_path: str, products: DataFrame, arrivals: DataFrame,
     kpi_base: str, database: str, now=REPORT_TIME,

@@ -178,14 +178,23 @@ def kpi_daily_sales(sales: DataFrame) -> DataFrame:
 
 
 def kpi_category_sales(sales: DataFrame) -> DataFrame:
-    """Per category label (exact; NULL its own group), highest revenue first, NULL first, ties by label."""
-    agg = sales.groupBy("category").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        C.money_sum(F.col("revenue")).alias("total_revenue"),
-        F.sum("quantity").cast("long").alias("total_items_sold"),
-        C.mean_double(F.col("revenue")).alias("avg_revenue_per_order"),
-        F.count_distinct("product_id").alias("unique_products"),
+    """Per category label (exact; NULL its own group), highest revenue first, NULL first, ties by label.
+
+    Lines fold into one row per (category, order) and one per (category,
+    product), so each distinct count is a plain count of a smaller table.
+    """
+    per_order = sales.groupBy("category", "order_id").agg(
+        F.sum("revenue").alias("_rev"), F.count("revenue").alias("_n_rev"), F.sum("quantity").alias("_qty"),
+    ).groupBy("category").agg(
+        F.count("order_id").alias("total_orders"),
+        C.money_sum(F.col("_rev")).alias("total_revenue"),
+        F.sum("_qty").cast("long").alias("total_items_sold"),
+        F.try_divide(F.sum("_rev").cast("double"), F.sum("_n_rev").cast("double")).alias("avg_revenue_per_order"),
     )
+    products = sales.select("category", "product_id").distinct().groupBy(F.col("category").alias("_label")).agg(
+        F.count("product_id").alias("unique_products"))
+    agg = per_order.join(products, F.col("category").eqNullSafe(F.col("_label"))).select(
+        "category", "total_orders", "total_revenue", "total_items_sold", "avg_revenue_per_order", "unique_products")
     return agg.withColumn(
         "avg_price_per_item", C.safe_ratio(F.col("total_revenue"), F.col("total_items_sold"))
     ).orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_first("category"))

@@ -99,6 +99,12 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     shared_root(spark)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end; a write that was stopped leaves no such mark."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(df: DataFrame, label: str = "stage", **options: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 

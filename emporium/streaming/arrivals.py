@@ -26,6 +26,7 @@ from emporium.functions import columns as C
 from emporium.operators.keys import assign_dense_ids
 from emporium.operators.loading import append_rows, insert_if_absent
 from emporium.sources.schemas import LINE_ARRIVALS, USER_SIGNUPS
+from emporium.sources.tables import is_complete
 from emporium.streaming.cdc import read_if_present, stream_glob
 
 LINE_REVENUE_COLUMNS = (
@@ -113,16 +114,15 @@ def load_signups_epoch(
     buckets this batch's e-mails fall in; the last id comes from the index's
     starting id and the ids this stream has already given. A replayed epoch
     reuses the rows it staged, and rows already appended are not appended
-    again, so ids never change and nothing is loaded twice.
+    again, so ids never change and nothing is loaded twice. Rows of an epoch
+    that was stopped while it staged them are staged anew; none of these had
+    been appended yet.
     """
     spark = batch.sparkSession
-    staged = read_if_present(spark, sink_root)
-    redo = None
-    if staged is not None:
-        redo = staged.where(F.col("epoch") == epoch).drop("epoch")
-        if redo.isEmpty():
-            redo = None
-    if redo is None:
+    if is_complete(spark, f"{sink_root}/epoch={epoch}"):
+        redo = spark.read.parquet(f"{sink_root}/epoch={epoch}")
+    else:
+        staged = read_if_present(spark, sink_root)
         keyed = batch.select("arrival_seq", "name", "surname", "email", "birthdate")
         touched = [r[0] for r in keyed.where(F.col("email").isNotNull())
                    .select(email_bucket(buckets=buckets)).distinct().collect()]
