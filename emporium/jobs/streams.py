@@ -74,6 +74,12 @@ def order_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.order_versions(history.order_changes(scan_source(spark, source_dir, "order_changes")))
 
 
+def audit_replicated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored orders that are missing, outdated or deleted at the source, by the change log."""
+    changes = history.order_changes(scan_source(spark, source_dir, "order_changes"))
+    return history.audit_orders(scan_source(spark, source_dir, "shop_orders"), changes)
+
+
 def cdc_hourly_change_counts(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     work = work or fresh_dir(spark, "cdc-hourly")
     records = cdc.cdc_read(spark, table_path(source_dir, "order_changes"))

@@ -54,3 +54,25 @@ def order_versions(changes: DataFrame) -> DataFrame:
         "id", "lsn", "user_id", "order_timestamp", "delivery_city", "valid_from",
         end["valid_from"].alias("valid_to"), end["op"].alias("ended_by"),
     )
+
+
+def audit_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders whose last change in the log disagrees with the stored table.
+
+    ``changes`` are :func:`order_changes`. Returns one row per such order: ``id``,
+    ``finding`` (``deleted``, ``missing`` or ``outdated``), for outdated ones the names of
+    the ``differing`` columns, and the last change's ``lsn`` and time ``changed_at``.
+    Repeated copies of an order count once; orders the log never names are left out.
+    """
+    columns = ("user_id", "order_timestamp", "delivery_city")
+    last = changes.groupBy("id").agg(F.max_by(F.struct("op", "valid_from", "lsn", *columns), "lsn").alias("last"))
+    stored = orders.groupBy("id").agg(F.first(F.struct(*columns)).alias("stored"))
+    both = last.join(stored, "id", "left")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"last.{c}").eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in columns]))
+    deleted, present = F.col("last.op") == "d", F.col("stored").isNotNull()
+    finding = F.when(deleted & present, "deleted").when(~deleted & ~present, "missing").when(
+        ~deleted & (F.size(differing) > 0), "outdated")
+    return both.withColumn("finding", finding).filter("finding IS NOT NULL").select(
+        "id", "finding", F.when(F.col("finding") == "outdated", differing).alias("differing"),
+        F.col("last.lsn").alias("lsn"), F.col("last.valid_from").alias("changed_at"))

@@ -1,10 +1,11 @@
+import datetime as dt
 import json
 from collections import Counter
 from decimal import Decimal
 
 from emporium.jobs import loads
 from emporium.operators import generate as G
-from emporium.streaming import history
+from emporium.streaming import cdc, history
 from shop_tables import frame, write_sources
 
 
@@ -64,3 +65,19 @@ def test_versions_end_at_the_next_change_of_the_order(spark):
     hot = [(7, 100 + i, str(i), 100 + i, *((101 + i, "u") if i < 499 else (None, None))) for i in range(500)]
     assert sorted(map(tuple, rows)) == [
         (5, 1, "a", 1, 4, "u"), (5, 4, "b", 4, 9, "d"), (5, 12, "c", 12, None, None), (6, 2, "a", 2, None, None), *hot]
+
+
+def test_audit_finds_orders_that_disagree_with_the_log(spark):
+    """Made-up changes of six orders; order 8 is not in the log."""
+    epoch = dt.datetime(1970, 1, 1)
+    values = [_change(1, "c", 1, "a"), _change(2, "c", 2, "a"), _change(3, "u", 2, "b"), _change(4, "c", 3, None),
+              _change(5, "c", 4, "a"), _change(6, "d", 4), _change(7, "c", 5, "a"), _change(8, "d", 6)]
+    changes = history.order_changes(spark.createDataFrame([(v,) for v in values], "msg_value string"))
+    orders = frame(spark, "shop_orders", [
+        (1, 1, epoch, "a"), (1, 1, epoch, "a"), (2, 9, epoch, "a"), (3, 1, epoch, ""), (4, 1, epoch, "a"), (8, 1, epoch, "a")])
+    found = {r.id: (r.finding, r.differing, r.lsn) for r in history.audit_orders(orders, changes).collect()}
+    assert found == {2: ("outdated", ["user_id", "delivery_city"], 3), 3: ("outdated", ["delivery_city"], 4),
+                     4: ("deleted", None, 6), 5: ("missing", None, 7)}
+    current = changes.filter("op != 'd'")
+    merged = cdc.upsert_orders(orders, cdc.cdc_latest_state(current))
+    assert {r.finding for r in history.audit_orders(merged, changes).collect()} == {"deleted"}
