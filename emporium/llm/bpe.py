@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from emporium.llm.arrow_text import byte_range_hashes, text_slices
+from emporium.llm.worker_memory import release_memory
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMORY_WORDS = 1 << 19
+MEMORY_WORDS = 1 << 18
 ENCODED_AT_ONCE = 4096
 # First bytes of non-ASCII white space, among others, and ASCII white space.
 _MAY_BE_SPACE = np.zeros(256, bool)
@@ -111,6 +113,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def codec(ranks: bytes, pattern: str = PATTERN) -> ByteBpe:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     return ByteBpe(ranks, pattern)
 
 
@@ -131,7 +134,10 @@ def encode_text(text: Column, ranks) -> Column:
             ids.append(found)
             starts.append(at[1:] + held)
             held += len(found)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(ids)))
+        encoded = pa.ListArray.from_arrays(pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(ids)))
+        del ids, starts
+        release_memory()
+        return encoded
 
     return encode(text)
 

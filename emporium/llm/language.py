@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow_text import text_slices
+from emporium.llm.worker_memory import release_memory
 
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 500
@@ -169,6 +170,8 @@ def identify_languages(
                 score.append(np.where(second > 0, 1 - ranked[0] / np.maximum(second, 1), 1.0 if len(names) == 1 else 0.0))
             yield pa.StructArray.from_arrays(
                 [pa.array(np.concatenate(best)), pa.array(np.concatenate(score))], ["best", "score"])
+        del parsers
+        release_memory()
 
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     # The parse result waits under the name of the prediction, so that no other column can clash with it.

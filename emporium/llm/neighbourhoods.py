@@ -44,15 +44,25 @@ class Piece:
 Find = Callable[[Piece, Piece | None], tuple[np.ndarray, np.ndarray]]
 
 
+def pack_words(words: np.ndarray) -> bytes:
+    """Words as their first bytes, then their second ones and so on, which compress far better."""
+    return np.ascontiguousarray(words).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_words(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _pack(piece: Piece) -> dict[str, bytes]:
     lengths = np.array([len(s) for s in piece.sets], np.int64)
-    return dict(zip(_PAYLOAD, (x.tobytes() for x in (piece.keys, piece.sizes, lengths, np.concatenate(piece.sets)))))
+    numbers = (x.tobytes() for x in (piece.keys, piece.sizes, lengths))
+    return dict(zip(_PAYLOAD, (*numbers, pack_words(np.concatenate(piece.sets)))))
 
 
 def _unpack(keys: bytes, sizes: bytes, lengths: bytes, words: bytes) -> Piece:
     ends = np.cumsum(np.frombuffer(lengths, np.int64))
     return Piece(np.frombuffer(keys, np.int64), np.frombuffer(sizes, np.int64),
-                 np.split(np.frombuffer(words, np.uint64), ends[:-1]))
+                 np.split(unpack_words(words), ends[:-1]))
 
 
 def _runs(batches) -> Iterator[tuple[int, Piece, bool]]:
@@ -61,7 +71,7 @@ def _runs(batches) -> Iterator[tuple[int, Piece, bool]]:
     piece = lambda: Piece(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64), [r[2] for r in rows])
     for batch in batches:
         for own, key, n, words in zip(*(batch.column(c).to_pylist() for c in ("hood", "set_key", "n", "words"))):
-            words = np.frombuffer(words, np.uint64)
+            words = unpack_words(words)
             full = len(rows) >= PIECE_SETS or held + len(words) > PIECE_WORDS
             if rows and (own != hood or full):
                 same = own == hood
@@ -109,7 +119,7 @@ def search_neighbourhoods(
 ) -> DataFrame:
     """Apply ``find`` so that every pair of sets of a neighbourhood that may be similar is looked at.
 
-    ``sets`` holds hood, n, set_key and words, one row per set. ``find`` gets
+    ``sets`` holds hood, n, set_key and words (packed), one row per set. ``find`` gets
     one piece, to be searched within, or two, to be searched across, and returns
     pairs of keys. Returns all of them as (a, b).
     """

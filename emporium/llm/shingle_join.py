@@ -35,12 +35,14 @@ from pyspark.sql import functions as F
 from emporium.llm.arrow_text import shingle_sets
 from emporium.llm.bit_filter import build_bit_filter, contains, rows_in
 from emporium.llm.graph import connected_components
-from emporium.llm.neighbourhoods import Piece, search_neighbourhoods
+from emporium.llm.neighbourhoods import Piece, pack_words, search_neighbourhoods
 from emporium.llm.signature_tree import build_tree, possible_links, sets_tree, similar_pairs, token_bitmap
 from emporium.llm.wide_rows import materialize_wide
 
 CHUNK_TOKENS = 1 << 17
 COUNTED_TOKENS = 1 << 22
+# 48 bits tell the shingles of two texts apart; the other bits would only add to what is shuffled.
+_COMPARED_BITS = np.uint64((1 << 64) - (1 << 16))
 
 
 def _chunks(batches, words: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -119,7 +121,7 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends), values),
-                 pa.array([token_bitmap(s).tobytes() for s in sets], pa.binary())],
+                 pa.array([pack_words(token_bitmap(s)) for s in sets], pa.binary())],
                 ["id", "n_shingles", "set_key", "leading", "bits"])
 
     return texts.mapInArrow(sign, "id long, n_shingles long, set_key long, leading array<long>, bits binary")
@@ -229,7 +231,8 @@ def group_similar_texts(
 
     def reread(batches):
         for ids, sets in _chunks(batches, words):
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "words"])
+            packed = [pack_words(s & _COMPARED_BITS) for s in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(packed, pa.binary())], ["id", "words"])
 
     sets = rows_in(texts, "id", wanted).mapInArrow(reread, "id long, words binary").join(members, "id")
     links = search_neighbourhoods(sets, lambda x: sets_tree(x.sets), _links(percent), percent)

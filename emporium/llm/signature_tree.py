@@ -27,10 +27,10 @@ class Level:
 
 
 def token_bitmap(tokens: np.ndarray) -> np.ndarray:
-    """One bit for each token, in a table of at least four times as many bits, up to a limit."""
-    words = min(MAX_WORDS, 1 << max(0, (4 * len(tokens) - 1) // 64).bit_length())
+    """One bit for each token, in a table of at least twice as many bits, up to a limit."""
+    words = min(MAX_WORDS, 1 << max(0, (2 * len(tokens) - 1) // 64).bit_length())
     bits = np.zeros(64 * words, np.uint8)
-    bits[(tokens & np.uint64(64 * words - 1)).astype(np.int64)] = 1
+    bits[(tokens >> np.uint64(16) & np.uint64(64 * words - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
