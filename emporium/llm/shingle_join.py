@@ -227,14 +227,15 @@ def group_similar_texts(
         signed.select("id", F.col("bits").alias("words")), "id", build_bit_filter(members.select("id"), 64)), "id")
     members = _in_hoods(firsts, search_neighbourhoods(
         bitmaps, lambda x: build_tree(x.sets, x.sizes), _possible_links(percent), percent))
-    wanted = build_bit_filter(members.select("id"), 64)
+    wanted = texts.sparkSession.sparkContext.broadcast(build_bit_filter(members.select("id"), 64))
 
     def reread(batches):
-        for ids, sets in _chunks(batches, words):
+        needed = (batch.filter(pa.array(contains(wanted.value, batch.column(0).to_numpy()))) for batch in batches)
+        for ids, sets in _chunks(needed, words):
             packed = [pack_words(s & _COMPARED_BITS) for s in sets]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(packed, pa.binary())], ["id", "words"])
 
-    sets = rows_in(texts, "id", wanted).mapInArrow(reread, "id long, words binary").join(members, "id")
+    sets = texts.mapInArrow(reread, "id long, words binary").join(members, "id")
     links = search_neighbourhoods(sets, lambda x: sets_tree(x.sets), _links(percent), percent)
     groups = connected_components(links).withColumnRenamed("node", "set_key")
 
