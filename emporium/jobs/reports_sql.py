@@ -3,11 +3,6 @@ source tables and the marts, as an independent statement of their rules for test
 
 from __future__ import annotations
 
-from emporium.jobs.models_sql import (
-    STG_ORDERS_SQL,
-    STG_PRODUCTS_SQL,
-    STG_USERS_FULL_SQL,
-)
 from emporium.params import FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_SECONDS
 
 CATALOG_PROFILE_SQL = """
@@ -180,22 +175,6 @@ union all select 'shop_products', 'category', id, length(category) from shop_pro
 union all select 'shop_orders', 'delivery_city', id, length(delivery_city) from shop_orders where length(delivery_city) > 50
 """
 
-CHECK_ACCEPTED_VALUES_SQL = f"""
-select 'stg_products' as model, 'price_category' as column_name, price_category as value, count(*) as rows
-  from ({STG_PRODUCTS_SQL}) p
-  where price_category is null or price_category not in ('Budget', 'Standard', 'Premium', 'Luxury')
-  group by price_category
-union all select 'stg_orders', 'season', season, count(*) from ({STG_ORDERS_SQL}) o
-  where season is null or season not in ('Winter', 'Spring', 'Summer', 'Autumn') group by season
-union all select 'stg_users', 'age_group', age_group, count(*) from ({STG_USERS_FULL_SQL}) u
-  where age_group is null or age_group not in ('Unknown', 'Under 18', '18-25', '26-35', '36-50', '50+')
-  group by age_group
-union all select 'dim_users', 'customer_segment', customer_segment, count(*) from dim_users d
-  where customer_segment is null
-     or customer_segment not in ('No purchases', 'VIP', 'Regular', 'Occasional', 'New')
-  group by customer_segment
-"""
-
 _FRESH = f"TIMESTAMP '{FRESHNESS_AS_OF.strftime('%Y-%m-%d %H:%M:%S')}'"
 CHECK_FRESHNESS_SQL = f"""
 select max(order_timestamp) as newest_order_timestamp,
@@ -245,10 +224,10 @@ LAND_CO_LOCATED_SQL = LAND_RAW_BATCH_SQL
 
 WRITE_FACT_CLUSTERED_SQL = "select * from fct_sales"
 
-PUBLISH_STAGING_VIEWS_SQL = f"""
-select 'stg_users' as view_name, count(*) as row_count from ({STG_USERS_FULL_SQL}) a
-union all select 'stg_products', count(*) from ({STG_PRODUCTS_SQL}) b
-union all select 'stg_orders', count(*) from ({STG_ORDERS_SQL}) c
+PUBLISH_STAGING_VIEWS_SQL = """
+select 'stg_users' as view_name, count(*) as row_count from shop_users
+union all select 'stg_products', count(*) from shop_products where price > 0
+union all select 'stg_orders', count(*) from shop_orders
 union all select 'stg_order_items', count(*) from order_lines
 """
 

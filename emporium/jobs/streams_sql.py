@@ -6,8 +6,6 @@ table; these statements give that result independently for tests.
 
 from __future__ import annotations
 
-from emporium.jobs.models_sql import STG_PRODUCTS_SQL
-
 RECORDS_SQL = """
 select distinct on (topic, kafka_partition, kafka_offset) *,
   case
@@ -63,7 +61,7 @@ from ({CDC_LAND_ORDER_CHANGES_SQL}) l group by 1, 2
 
 STREAM_LINE_REVENUE_SQL = f"""
 with o as (select distinct id, user_id, cast(order_timestamp as date) as order_date from shop_orders),
-p as ({STG_PRODUCTS_SQL})
+p as (select id as product_id, price from shop_products where price > 0)
 select a.arrival_seq, a.order_id, a.product_id, o.user_id as customer_id, o.order_date,
   case when a.quantity <= 0 then 1 else a.quantity end as quantity, p.price as unit_price,
   cast((case when a.quantity <= 0 then 1 else a.quantity end) * p.price as decimal(29,2)) as revenue
