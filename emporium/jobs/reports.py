@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.jobs.models import models
 from emporium.operators import quality as Q
+from emporium.operators.key_counts import check_load_keys
 from emporium.params import FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_SECONDS, REPORT_DATE, REPORT_TIME
 from emporium.plans import marts
 from emporium.plans import reports as R
 from emporium.sources.schemas import SOURCE_TABLES
-from emporium.sources.tables import materialize, scan_source
+from emporium.sources.tables import fresh_dir, materialize, scan_source
 
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -169,3 +170,11 @@ def email_case_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def lines_outside_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _sources(spark, source_dir)
     return Q.lines_outside_fact(t["order_lines"], t["shop_orders"], t["shop_products"])
+
+
+def repeated_keys_in_new_lines(spark: SparkSession, source_dir: str, counts_root: str | None = None) -> DataFrame:
+    """Arriving lines whose (order, product) is stored already or arrives repeatedly, checked without reading stored lines again."""
+    counts_root = counts_root or fresh_dir(spark, "line-key-counts")
+    keys = ["order_id", "product_id"]
+    check_load_keys(scan_source(spark, source_dir, "order_lines"), counts_root, 0, keys)
+    return check_load_keys(scan_source(spark, source_dir, "line_arrivals"), counts_root, 1, keys)

@@ -281,3 +281,11 @@ select reason, count(*) as lines, cast(sum(quantity) as bigint) as items from (
   from order_lines l
 ) x where reason is not null group by reason
 """
+
+REPEATED_KEYS_IN_NEW_LINES_SQL = """
+select order_id, product_id, cast(count(*) as bigint) as occurrences from (
+  select order_id, product_id, 0 as arriving from order_lines
+  union all select order_id, product_id, 1 from line_arrivals
+) x group by order_id, product_id
+having max(arriving) = 1 and (count(*) > 1 or order_id is null or product_id is null)
+"""

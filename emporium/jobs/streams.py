@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.params import REPORT_DATE, REPORT_TIME
+from emporium.operators.buckets import read_buckets
 from emporium.plans import marts, staging
 from emporium.sources import sinks
 from emporium.sources.tables import Sources, fresh_dir, materialize, scan_source, table_path
@@ -46,6 +47,14 @@ def cdc_current_orders(spark: SparkSession, source_dir: str, work: str | None =
     return spark.read.parquet(_current_orders(spark, work))
 
 
+def keep_order_state(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """The current row of each changed order, from a stored table that changes are merged into bucket by bucket."""
+    work = work or fresh_dir(spark, "order-state")
+    records = cdc.cdc_read(spark, table_path(source_dir, "order_changes"))
+    cdc.keep_latest_state(records, f"{work}/state", f"{work}/_checkpoint").awaitTermination()
+    return read_buckets(spark, f"{work}/state", cdc.CURRENT_ORDERS)
+
+
 def _merged_orders(spark: SparkSession, source_dir: str, work: str | None) -> DataFrame:
     work = land_changes(spark, source_dir, work)
     current = spark.read.parquet(_current_orders(spark, work))
