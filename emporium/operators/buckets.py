@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BUCKETS = 256
+BUCKETS = 32
 
 
 def _newest(spark: SparkSession, root: str, version: int) -> dict[int, int]:
