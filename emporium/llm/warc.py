@@ -8,7 +8,7 @@ blocks' first keys is small enough for every task: a lookup searches it for the
 block, reads that block, and then only the record's own bytes of the archive.
 
 Files are read and written by ranges through ``pyarrow.fs``, in a folder that all
-executors share. A task that runs twice writes a second file that no index names.
+executors share; on S3 it takes keys and region from the AWS environment, not from Spark's settings. A task that runs twice writes a second file that no index names.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ BLOCK_CAPTURES = 3000
 MAX_BLOCKS = 100_000
 KEY_CHARS = 200
 MIN_REVISIT_BYTES = 100
+READ_BYTES = 16 << 20
 _HEADER_END = b"\r\n\r\n"
 
 
@@ -71,6 +72,12 @@ def _record(page_id, url, payload, digest, refers_to, date) -> bytes:
     return "\r\n".join(lines).encode() + _HEADER_END + block + _HEADER_END
 
 
+def storage_uri(folder: str) -> str:
+    """The folder's address as ``pyarrow.fs`` writes it: Hadoop's names for S3 become ``s3``."""
+    scheme, found, rest = folder.partition("://")
+    return f"s3://{rest}" if found and scheme in ("s3a", "s3n") else folder
+
+
 def _pack(data: bytes) -> bytes:
     packer = zlib.compressobj(5, zlib.DEFLATED, 31)  # a gzip member of its own
     return packer.compress(data) + packer.flush()
@@ -108,13 +115,14 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2027-01-01T00:00:0
         url_key(F.col("url"), F.col("page_id")).alias("key"))
 
     def write(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(storage_uri(folder))
         store.create_dir(root, recursive=True)
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 found = []
-                for row in batch.to_pylist():
+                for at in range(batch.num_rows):  # one payload at a time, as pages may be large
+                    row = batch.slice(at, 1).to_pylist()[0]
                     key = row.pop("key")
                     record = _pack(_record(**row, date=date))
                     out.write(record)
@@ -135,7 +143,7 @@ def _write_index(captures: DataFrame, folder: str) -> list[tuple]:
     per_block = max(BLOCK_CAPTURES, captures.count() // MAX_BLOCKS + 1)
 
     def write(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(storage_uri(folder))
         name, offset, held = f"{uuid.uuid4().hex}.index.gz", 0, []
 
         def flush(out):
@@ -162,11 +170,14 @@ def _write_index(captures: DataFrame, folder: str) -> list[tuple]:
 
 
 def _read_ranges(batches, folder: str, schema: pa.Schema, use):
-    """For runs of rows with the same (file, offset, length), read that range once and pass both to ``use``."""
-    store, root = fs.FileSystem.from_uri(folder)
+    """For runs of rows with the same (file, offset, length), read that range once and pass both to ``use``.
+
+    Results are handed on whenever they stem from ``READ_BYTES``, so memory does not grow with the size of pages.
+    """
+    store, root = fs.FileSystem.from_uri(storage_uri(folder))
     name, file, place, data = None, None, None, b""
     for batch in batches:
-        out = []
+        out, held = [], 0
         for row in batch.to_pylist():
             if row["file"] != name:
                 if file is not None:
@@ -177,8 +188,12 @@ def _read_ranges(batches, folder: str, schema: pa.Schema, use):
                 place = name, row["offset"]
                 data = zlib.decompress(file.read_at(row["length"], row["offset"]), 31)
                 parsed = None
+                held += len(data)
             parsed, found = use(row, data, parsed)
             out += found
+            if held >= READ_BYTES:
+                yield pa.RecordBatch.from_pylist(out, schema)
+                out, held = [], 0
         yield pa.RecordBatch.from_pylist(out, schema)
     if file is not None:
         file.close()

@@ -7,7 +7,7 @@ import numpy as np
 from emporium.llm.pivot_index import link_near_vectors
 from emporium.llm.url_templates import filter_urls, longest_rule, url_host, url_path
 from emporium.llm.vantage_tree import nearest_vectors
-from emporium.llm.warc import read_archive, write_archive
+from emporium.llm.warc import read_archive, storage_uri, write_archive
 from emporium.sources.tables import fresh_dir
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -71,3 +71,17 @@ def test_url_templates_follow_labels(spark):
     rules = {"example/": "allow", "a.example/ads/1": "block"}
     ruled = parts.select("id", longest_rule(parts.host, parts.path, rules).alias("rule")).filter("id in (1, 3, 100)")
     assert [r.rule for r in ruled.orderBy("id").collect()] == ["a.example/ads/1", "example/", None]
+
+
+def test_archive_of_large_pages(spark):
+    pages = [(i, f"http://example.org/{i}", chr(97 + i) * 9_000_000) for i in range(5)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    read = read_archive(table, write_archive(table, fresh_dir(spark, "archive")))
+    sizes = {r.page_id: (r.n, r.first) for r in read.selectExpr(
+        "page_id", "octet_length(payload) as n", "substr(cast(payload as string), 1, 1) as first").collect()}
+    assert sizes == {i: (9_000_000, chr(97 + i)) for i in range(5)}
+
+
+def test_storage_address():
+    assert storage_uri("s3a://bucket/a/b") == storage_uri("s3n://bucket/a/b") == "s3://bucket/a/b"
+    assert storage_uri("hdfs://host/a") == "hdfs://host/a" and storage_uri("/tmp/s3a") == "/tmp/s3a"
