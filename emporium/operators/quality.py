@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import columns as C
+from emporium.sources.tables import spread_by_key
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -30,7 +31,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values held by more than one row, with their counts."""
     return (
-        df.where(F.col(col).isNotNull())
+        spread_by_key(df.where(F.col(col).isNotNull()).select(col), col)
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
@@ -47,7 +48,8 @@ def check_primary_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         any_null = any_null | F.col(c).isNull()
     return (
-        df.groupBy(*cols)
+        spread_by_key(df.select(*cols), *cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("occurrences"), F.max(any_null).alias("_null_part"))
         .where((F.col("occurrences") > 1) | F.col("_null_part"))
         .drop("_null_part")
