@@ -5,9 +5,9 @@ Reasons, first that applies: ``too_long`` (a text of more than 50 characters),
 NULL included, that no accepted row has) and ``repeated_key`` (another row with
 the same key was accepted instead).
 
-The accepted row of a key is the smallest by an aggregate combined on the map
-side, and the repeats are what is left after taking accepted rows away one for
-one, so neither step gathers the rows of a frequent key in one task.
+The accepted row of a key is the smallest by an aggregate, and the repeats are
+what is left after taking accepted rows away one for one. Both work on rows dealt
+out by key, of which a task keeps one per key or distinct row in memory, however often it comes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.sources.tables import materialize
+from emporium.sources.tables import materialize, spread_by_key
 
 MAX_LENGTH = 50
 
@@ -38,7 +38,7 @@ def judge_rows(rows: DataFrame, fault: Column, parents: dict[str, DataFrame]) ->
     joined, orphan = rows.withColumn("reason", fault), F.lit(False)
     for column, accepted in parents.items():
         found = f"_{column}_found"
-        ids = accepted.select(F.col("id").alias(found)).distinct()
+        ids = spread_by_key(accepted.select(F.col("id").alias(found)), found).distinct()
         joined = joined.join(ids, F.col(column) == F.col(found), "left")
         orphan = orphan | F.col(found).isNull()
     reason = F.coalesce("reason", F.when(orphan, "no_parent"))
@@ -65,7 +65,7 @@ def split_by_constraints(
 ) -> tuple[DataFrame, DataFrame]:
     """Accepted rows, and rejected rows with their ``reason``; together they are ``rows``."""
     judged = materialize(judge_rows(rows, fault, parents or {}), "judged")
-    sound = judged.where("reason IS NULL").drop("reason")
+    sound = spread_by_key(judged.where("reason IS NULL").drop("reason"), *key)
     accepted = materialize(accept_one_per_key(sound, key, nulls_repeat), "accepted")
-    repeats = sound.exceptAll(accepted).withColumn("reason", F.lit("repeated_key"))
+    repeats = sound.exceptAll(spread_by_key(accepted, *key)).withColumn("reason", F.lit("repeated_key"))
     return accepted, judged.where("reason IS NOT NULL").unionByName(repeats)

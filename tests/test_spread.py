@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shop_tables import write_sources
-from emporium.sources.tables import read_sources
+from emporium.jobs import reports as R
+from emporium.operators import constraints as K
+from emporium.sources.tables import read_sources, scan_source
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +26,33 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+def aggregates_below_exchange(df):
+    """Whether rows are aggregated in the task that scans them."""
+    path = []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        name = line.lstrip(" :+-*()0123456789")
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [step for step in path if step[0] < depth] + [(depth, name)]
+        if name.startswith("FileScan"):
+            kinds = [n.split("(")[0].split(" ")[0] for _, n in path]
+            above = [k for k in kinds if k == "Exchange" or k.endswith("Aggregate")]
+            if above and above[-1] != "Exchange":
+                return True
+    return False
+
+
 def test_lines_of_an_order_share_one_of_many_tasks(spark, folder):
     placed = read_sources(spark, folder).lines.select("order_id", F.spark_partition_id().alias("task")).distinct()
     assert placed.count() == 200
     assert placed.select("task").distinct().count() > 1
+
+
+def test_key_checks_aggregate_after_dealing_out(spark, folder):
+    assert not aggregates_below_exchange(R.check_primary_key(spark, folder))
+
+
+def test_repeated_rows_are_split_off_after_dealing_out(spark, folder):
+    lines = scan_source(spark, folder, "order_lines")
+    accepted, rejected = K.split_by_constraints(lines.union(lines.limit(5)), ["order_id", "product_id"], K.row_fault())
+    assert (accepted.count(), rejected.count()) == (600, 5)
+    assert not aggregates_below_exchange(rejected.where("reason = 'repeated_key'"))
