@@ -14,7 +14,7 @@ from emporium.params import REPORT_DATE, REPORT_TIME
 from emporium.operators.buckets import read_buckets
 from emporium.plans import marts, staging
 from emporium.sources import sinks
-from emporium.sources.tables import Sources, fresh_dir, materialize, scan_source, table_path
+from emporium.sources.tables import Sources, fresh_dir, materialize, scan_source, spread_by_key, table_path
 from emporium.streaming import arrivals as A
 from emporium.streaming import cdc, history
 
@@ -73,7 +73,7 @@ def daily_sales_after_changes(spark: SparkSession, source_dir: str, work: str |
         users=scan_source(spark, source_dir, "shop_users"),
         products=scan_source(spark, source_dir, "shop_products"),
         orders=orders,
-        lines=scan_source(spark, source_dir, "order_lines"),
+        lines=spread_by_key(scan_source(spark, source_dir, "order_lines"), "order_id"),
     )
     return marts.kpi_daily_sales(marts.build_models(src, REPORT_DATE, now).fct_sales(now))
 
