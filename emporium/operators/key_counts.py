@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.buckets import BUCKETS, merge_into_buckets, read_buckets
+from emporium.sources.tables import spread_by_key
 
 
 def check_load_keys(load: DataFrame, counts_root: str, number: int, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
@@ -25,7 +26,7 @@ def check_load_keys(load: DataFrame, counts_root: str, number: int, keys: Sequen
         return rows.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"), F.max("last_load").alias("last_load"))
 
     counted = load.select(*keys, F.lit(1).cast("long").alias("occurrences"), F.lit(number).alias("last_load"))
-    merge_into_buckets(counted, counts_root, number, keys, total, buckets)
+    merge_into_buckets(spread_by_key(counted, *keys), counts_root, number, keys, total, buckets)
     null_part = F.lit(False)
     for key in keys:
         null_part = null_part | F.col(key).isNull()
