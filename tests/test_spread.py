@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shop_tables import write_sources
 from emporium.jobs import reports as R
 from emporium.operators import constraints as K
+from emporium.sources import tables
 from emporium.sources.tables import read_sources, scan_source
 
 
@@ -56,3 +57,8 @@ def test_repeated_rows_are_split_off_after_dealing_out(spark, folder):
     accepted, rejected = K.split_by_constraints(lines.union(lines.limit(5)), ["order_id", "product_id"], K.row_fault())
     assert (accepted.count(), rejected.count()) == (600, 5)
     assert not aggregates_below_exchange(rejected.where("reason = 'repeated_key'"))
+
+
+def test_tasks_grow_with_the_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 30)
+    assert read_sources(spark, folder).lines.rdd.getNumPartitions() == 20
