@@ -152,7 +152,8 @@ def check_freshness(
 
 
 def quality_report(spark: SparkSession, source_dir: str, now=REPORT_TIME) -> DataFrame:
-    return Q.quality_report(_sources(spark, source_dir), _fact(spark, source_dir, now))
+    tables = _sources(spark, source_dir)
+    return Q.quality_report(tables, _fact(spark, source_dir, now), tables["order_lines"].count())
 
 
 def category_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:

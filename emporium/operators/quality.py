@@ -31,7 +31,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values held by more than one row, with their counts."""
     return (
-        spread_by_key(df.where(F.col(col).isNotNull()).select(col), col)
+        spread_by_key(df.where(F.col(col).isNotNull()).select(col), col, rows=df.count())
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
@@ -217,12 +217,13 @@ NOT_NULL_TESTS = (
 UNIQUE_TESTS = (("shop_users", "id"), ("shop_products", "id"), ("shop_products", "name"), ("shop_orders", "id"))
 
 
-def quality_report(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], sales: DataFrame, sales_rows: int | None = None) -> DataFrame:
     """The 17 tests: one row each of ``test_name, table_name, column_name, failures, passed``.
 
     NOT NULL tests of one table share a single conditional aggregate (one scan
     per table); each unique test is one grouped count; both fact tests come
-    from one aggregate per sales_id, so the fact is read once.
+    from one aggregate per sales_id, so the fact is read once. ``sales_rows`` is
+    about how many rows it has; give it when the fact is not stored yet.
     """
     parts = []
     for name, cols in NOT_NULL_TESTS:
@@ -244,8 +245,10 @@ def quality_report(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
                 F.lit(col).alias("column_name"), "failures",
             )
         )
-    per_key = sales.groupBy("sales_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(F.when(F.col("revenue") <= 0, 1)).alias("_non_positive")
+    # The ids are hex text; as bytes they take half the room on their way to their task.
+    keys = sales.select(F.unhex("sales_id").alias("_key"), (F.col("revenue") <= 0).alias("_bad"))
+    per_key = spread_by_key(keys, "_key", rows=sales.count() if sales_rows is None else sales_rows).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(F.col("_bad"), 1)).alias("_non_positive")
     )
     fact_tests = per_key.agg(
         F.coalesce(F.sum("_non_positive"), F.lit(0)).alias("positive_revenue"),
