@@ -100,7 +100,9 @@ def write_fact_clustered(
     target = target or fresh_dir(spark, "fct_sales_clustered")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{MARTS_DATABASE}` LOCATION '{fresh_dir(spark, 'catalog')}'")
     table = f"`{MARTS_DATABASE}`.`fct_sales_clustered_{zlib.crc32(target.encode())}`"
-    return sinks.write_clustered(models(spark, source_dir, now=now).fct_sales(now), target, table, buckets=buckets)
+    return sinks.write_clustered(
+        models(spark, source_dir, now=now).fct_sales(now), target, table, buckets=buckets, together=["order_id"],
+        computed=marts.computed_columns())
 
 
 def publish_staging_views(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shop_tables import write_sources
 from emporium.jobs import reports as R
+from emporium.operators import baskets
 from emporium.operators import constraints as K
-from emporium.sources import tables
+from emporium.sources import sinks, tables
 from emporium.sources.tables import read_sources, scan_source
 
 
@@ -62,3 +63,17 @@ def test_repeated_rows_are_split_off_after_dealing_out(spark, folder):
 def test_tasks_grow_with_the_table(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 30)
     assert read_sources(spark, folder).lines.rdd.getNumPartitions() == 20
+
+
+def test_tasks_grow_with_the_pairs(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(baskets, "ROWS_PER_TASK", 2)
+    pairs = baskets.co_bought_pairs(scan_source(spark, folder, "order_lines"), 200)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 200), (1, 3, 200), (2, 3, 200)]
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString().split("FileScan")[0].split("Join")[0]
+
+
+def test_lines_of_an_order_stay_side_by_side_on_their_way_to_buckets(spark, folder):
+    lines = scan_source(spark, folder, "order_lines")
+    moved = sinks._by_bucket(lines, "product_id", 1, 8, ["order_id"])
+    assert moved.select("order_id", F.spark_partition_id()).distinct().count() == 200
