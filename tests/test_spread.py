@@ -1,6 +1,7 @@
 """Aggregates by nearly unique keys work on rows dealt out by key, not on whole scan tasks."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -77,3 +78,23 @@ def test_lines_of_an_order_stay_side_by_side_on_their_way_to_buckets(spark, fold
     lines = scan_source(spark, folder, "order_lines")
     moved = sinks._by_bucket(lines, "product_id", 1, 8, ["order_id"])
     assert moved.select("order_id", F.spark_partition_id()).distinct().count() == 200
+
+
+@pytest.fixture()
+def large_tables(spark, monkeypatch):
+    """Treats the tables as so large that 30 rows fill a task and the catalogue is not broadcast."""
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 30)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def aggregating_tasks(df, key):
+    """Into how many tasks rows were dealt by ``key`` before they were last aggregated by it."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(rf"Exchange hashpartitioning\((?:\w+#\d+, )*{key}#\d+L?, (\d+)\)", plan)}
+
+
+def test_order_aggregates_keep_their_tasks_with_a_large_catalogue(spark, folder, large_tables):
+    assert aggregating_tasks(R.basket_size_distribution(spark, folder), "order_id") == {20}
