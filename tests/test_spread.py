@@ -98,3 +98,7 @@ def aggregating_tasks(df, key):
 
 def test_order_aggregates_keep_their_tasks_with_a_large_catalogue(spark, folder, large_tables):
     assert aggregating_tasks(R.basket_size_distribution(spark, folder), "order_id") == {20}
+
+
+def test_weekday_profile_keeps_its_tasks_with_a_large_catalogue(spark, folder, large_tables):
+    assert aggregating_tasks(R.weekday_hour_profile(spark, folder), "order_id") == {20}
