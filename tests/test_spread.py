@@ -102,3 +102,7 @@ def test_order_aggregates_keep_their_tasks_with_a_large_catalogue(spark, folder,
 
 def test_weekday_profile_keeps_its_tasks_with_a_large_catalogue(spark, folder, large_tables):
     assert aggregating_tasks(R.weekday_hour_profile(spark, folder), "order_id") == {20}
+
+
+def test_season_revenue_keeps_its_tasks_with_a_large_catalogue(spark, folder, large_tables):
+    assert aggregating_tasks(R.season_category_revenue(spark, folder), "order_id") == {20}
