@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.jobs.models import models
+from emporium.jobs.models import kpi_daily_sales, models
 from emporium.operators import quality as Q
 from emporium.operators.key_counts import check_load_keys
 from emporium.params import FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_SECONDS, REPORT_DATE, REPORT_TIME
@@ -47,7 +47,8 @@ def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.revenue_by_city(_fact(spark, source_dir))
+    m = models(spark, source_dir)
+    return R.revenue_by_city(m.fct_sales(REPORT_TIME), m.line_tasks)
 
 
 def season_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def segment_summary(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, now
 
 def age_group_sales(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
     m = models(spark, source_dir, as_of, now)
-    return R.age_group_sales(m.fct_sales(now), m.users)
+    return R.age_group_sales(m.fct_sales(now), m.users, m.line_tasks)
 
 
 def price_band_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.daily_revenue_trend(marts.kpi_daily_sales(_fact(spark, source_dir)))
+    return R.daily_revenue_trend(kpi_daily_sales(spark, source_dir))
 
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,13 +68,13 @@ def _sales_measures() -> list:
     return aggs
 
 
-def revenue_by_city(sales: DataFrame) -> DataFrame:
+def revenue_by_city(sales: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per exact delivery-city label (case, spaces and Unicode form all count).
 
     The city is a property of the order, so distinct orders and customers come
     from customer-grain pre-aggregation rather than expanded fact rows.
     """
-    return customer_grain_totals(sales, ["delivery_city"]).groupBy("delivery_city").agg(
+    return customer_grain_totals(sales, ["delivery_city"], tasks).groupBy("delivery_city").agg(
         F.sum("_orders").cast("long").alias("total_orders"),
         F.count("customer_id").alias("unique_customers"),
         C.money_sum(F.col("_rev")).alias("total_revenue"),
@@ -114,7 +114,7 @@ def segment_summary(dim: DataFrame) -> DataFrame:
     )
 
 
-def age_group_sales(sales: DataFrame, users_stg: DataFrame) -> DataFrame:
+def age_group_sales(sales: DataFrame, users_stg: DataFrame, tasks: int | None = None) -> DataFrame:
     """Sales per customer age group; fact rows of unknown customers get a NULL group.
 
     The age group is a property of the customer, so the fact first folds to
@@ -125,7 +125,7 @@ def age_group_sales(sales: DataFrame, users_stg: DataFrame) -> DataFrame:
     unchanged from the staging view, so the join reads the view.
     """
     groups = users_stg.select(F.col("user_id").alias("customer_id"), "age_group")
-    per_customer = customer_grain_totals(sales, []).join(groups, "customer_id", "left")
+    per_customer = customer_grain_totals(sales, [], tasks).join(groups, "customer_id", "left")
     return per_customer.groupBy("age_group").agg(
         F.count("customer_id").alias("unique_customers"),
         F.sum("_orders").cast("long").alias("total_orders"),

@@ -106,3 +106,7 @@ def test_weekday_profile_keeps_its_tasks_with_a_large_catalogue(spark, folder, l
 
 def test_season_revenue_keeps_its_tasks_with_a_large_catalogue(spark, folder, large_tables):
     assert aggregating_tasks(R.season_category_revenue(spark, folder), "order_id") == {20}
+
+
+def test_tasks_of_age_groups_grow_with_the_customers(spark, folder, large_tables):
+    assert aggregating_tasks(R.age_group_sales(spark, folder), "customer_id") == {20}
