@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shop_tables import write_sources
+from emporium.jobs import models as M
 from emporium.jobs import reports as R
 from emporium.operators import baskets
 from emporium.operators import constraints as K
@@ -110,3 +111,7 @@ def test_season_revenue_keeps_its_tasks_with_a_large_catalogue(spark, folder, la
 
 def test_tasks_of_age_groups_grow_with_the_customers(spark, folder, large_tables):
     assert aggregating_tasks(R.age_group_sales(spark, folder), "customer_id") == {20}
+
+
+def test_tasks_of_daily_kpis_grow_with_the_customers(spark, folder, large_tables):
+    assert aggregating_tasks(M.kpi_daily_sales(spark, folder), "customer_id") == {20}
