@@ -28,6 +28,7 @@ from emporium.sources.schemas import SCHEMAS, SOURCE_TABLES, ddl
 from emporium.sources.tables import (
     Sources,
     fresh_dir,
+    lines_by_order,
     materialize,
     read_catalog_sources,
     read_sources,
@@ -117,8 +118,13 @@ def _publish_all(jobs: dict[str, tuple[DataFrame, str, str, str | None]]) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def _rebuild_marts(spark: SparkSession, src: Sources, out: str, as_of, now, database: str) -> dict[str, str]:
-    """Publish the four marts and the quality report; return the folder of each mart."""
+def _rebuild_marts(
+    spark: SparkSession, src: Sources, out: str, as_of, now, database: str, tested: Sources | None = None
+) -> dict[str, str]:
+    """Publish the four marts and the quality report; return the folder of each mart.
+
+    ``tested`` are the same sources as the quality report is to read them, by default ``src``.
+    """
     m = marts.build_models(src, as_of, now).sharing_order_aggregates(materialize)
     paths = _publish_all({
         "fct_sales": (m.fct_sales(now), out, "fct_sales", database),
@@ -129,7 +135,8 @@ def _rebuild_marts(spark: SparkSession, src: Sources, out: str, as_of, now, data
         "kpi_daily_sales": (marts.kpi_daily_sales(written_fact), out, "kpi_daily_sales", database),
         "kpi_category_sales": (marts.kpi_category_sales(written_fact), out, "kpi_category_sales", database),
     }))
-    tables = {"shop_users": src.users, "shop_products": src.products, "shop_orders": src.orders, "order_lines": src.lines}
+    raw = tested or src
+    tables = {"shop_users": raw.users, "shop_products": raw.products, "shop_orders": raw.orders, "order_lines": raw.lines}
     sinks.publish_table(Q.quality_report(tables, written_fact), out, "quality_report", database)
     return paths
 
@@ -222,7 +229,7 @@ def load_and_refresh_marts(
         return scan_parquet(spark, paths[name], name)
 
     src = Sources(source("shop_users"), source("shop_products"), source("shop_orders"), source("order_lines"))
-    paths |= step("marts", lambda: _rebuild_marts(spark, src, out, as_of, now, database))
+    paths |= step("marts", lambda: _rebuild_marts(spark, lines_by_order(src), out, as_of, now, database, src))
 
     def describe(name: str) -> DataFrame:
         table = spark.read.parquet(paths[name])

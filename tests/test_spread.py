@@ -115,3 +115,12 @@ def test_tasks_of_age_groups_grow_with_the_customers(spark, folder, large_tables
 
 def test_tasks_of_daily_kpis_grow_with_the_customers(spark, folder, large_tables):
     assert aggregating_tasks(M.kpi_daily_sales(spark, folder), "customer_id") == {20}
+
+
+def test_stored_lines_are_dealt_out_by_order_before_marts_are_built(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 30)
+    stored = [scan_source(spark, folder, name) for name in ("shop_users", "shop_products", "shop_orders", "order_lines")]
+    dealt = tables.lines_by_order(tables.Sources(*stored))
+    assert (dealt.line_tasks, dealt.lines.count()) == (20, 600)
+    placed = dealt.lines.select("order_id", F.spark_partition_id()).distinct()
+    assert placed.count() == 200
