@@ -109,6 +109,13 @@ def test_season_revenue_keeps_its_tasks_with_a_large_catalogue(spark, folder, la
     assert aggregating_tasks(R.season_category_revenue(spark, folder), "order_id") == {20}
 
 
+@pytest.mark.parametrize("report", [R.weekday_hour_profile, R.basket_size_distribution])
+def test_many_lines_are_not_sorted_by_product(spark, folder, large_tables, report):
+    plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[product_id#\d+L?\]", plan)
+    assert not re.search(r"Sort \[product_id#", plan)
+
+
 def test_tasks_of_age_groups_grow_with_the_customers(spark, folder, large_tables):
     assert aggregating_tasks(R.age_group_sales(spark, folder), "customer_id") == {20}
 
