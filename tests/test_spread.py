@@ -109,7 +109,7 @@ def test_season_revenue_keeps_its_tasks_with_a_large_catalogue(spark, folder, la
     assert aggregating_tasks(R.season_category_revenue(spark, folder), "order_id") == {20}
 
 
-@pytest.mark.parametrize("report", [R.weekday_hour_profile, R.basket_size_distribution])
+@pytest.mark.parametrize("report", [R.weekday_hour_profile, R.season_category_revenue, R.basket_size_distribution])
 def test_many_lines_are_not_sorted_by_product(spark, folder, large_tables, report):
     plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ShuffledHashJoin \[product_id#\d+L?\]", plan)
